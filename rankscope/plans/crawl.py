@@ -98,3 +98,13 @@ def sync_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_output_dir(spark, "search_terms")
     TM.stored_after_sync(synced).write.mode("errorifexists").parquet(out)
     return synced
+
+
+def crawl_review_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review aggregates of every ranked product, straight from landed
+    responses: rank hits, attach assembled reviews, aggregate."""
+    from rankscope.operators.reviews import review_features
+
+    resolved = _resolved(spark, data_dir)
+    attached = C.attach_reviews(_ranked(resolved), C.assemble_reviews(resolved))
+    return review_features(attached)
