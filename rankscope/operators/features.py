@@ -90,7 +90,7 @@ def tabular_columns(df: DataFrame, categorical=PRODUCT_CATEGORICAL, drop=PRODUCT
         if c in categorical:
             expr = F.col(f"{c}_code").cast("double")
         else:
-            expr = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+            expr = F.coalesce(F.col(c).try_cast("double"), F.lit(0.0))
         feats.append((clean_feature_name(c), expr))
     return feats
 

@@ -78,3 +78,40 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(*[F.lit(n) for n in table.features])).alias("feature"),
             F.lit(0.0).alias("shap"), F.lit(0.0).alias("base"))
     return shap_long(table.rows, fitted.ensemble, ["run_id", "query", "position"])
+
+
+STUDY_PARAMS = BoostingParams(trees=80, learning_rate=0.1, max_depth=5, min_leaf_rows=10)
+
+
+def history_to_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and explain the four global models on the stored history; store
+    models, importances and summaries; return importance rows with RMSE."""
+    from rankscope.models.presets import history_tables, run_study
+
+    history = read_table(spark, data_dir, "feature_history")
+    out = new_output_dir(spark, "study")
+    return run_study(spark, history_tables(history), STUDY_PARAMS, out)
+
+
+def explain_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term importance and SHAP impact of the review-text model, explained
+    on a seeded sample of at most 4,000 training rows."""
+    from rankscope.models.presets import REVIEW_TEXT, explain, shap_sample, text_table
+    from rankscope.operators.features import training_rows
+    from rankscope.operators.reviews import review_texts
+
+    texts = review_texts(read_table(spark, data_dir, "review_records"))
+    rows = training_rows(texts).withColumnRenamed("text", "_t").select(
+        "run_id", "query", "position", "review_seq", F.lit("").alias("title"),
+        F.col("_t").alias("reviewText"))
+    keys = ["run_id", "query", "position", "review_seq"]
+    table = text_table(rows, keys, REVIEW_TEXT)
+    schema = ("feature string, importance long, importance_percent double, mean_shap double, "
+              "mean_abs_shap double, impact_shap string")
+    if table is None:
+        return spark.createDataFrame([], schema)
+    fitted = M.fit_position_model(spark, table, STUDY_PARAMS,
+                                  new_output_dir(spark, "models/review_texts"), "review_texts")
+    if fitted is None:
+        return spark.createDataFrame([(t, 0, 0.0, 0.0, 0.0, "neutral") for t in table.features], schema)
+    return explain(fitted, table, shap_sample(table)).drop("_idx")
