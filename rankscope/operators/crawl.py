@@ -38,35 +38,62 @@ def is_success(status: Column, content_type: Column) -> Column:
         F.lower(F.trim(content_type)).startswith("application/json"), F.lit(False))
 
 
-def resolved_requests(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
-    """One row per request with its first counted success, outcome and body.
-
-    Attempts 1 .. 1 + max_retries count; attempts after one that ended with
-    an error other than a timeout do not.  Repeated deliveries of an attempt
-    are tie-broken by response_id.  A partial aggregate per request runs
-    before the shuffle, so only one candidate per request and map task moves.
+def attempt_summary(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES,
+                    keep_body: bool = True) -> DataFrame:
+    """Per request: the first counted fatal attempt and the first counted
+    success as ``struct(attempt, response_id, empty[, body])``.
+
+    Both are minimums, so the summary of a union of deliveries is the
+    minimum of the summaries: repeated deliveries count once, and the same
+    aggregate serves batch jobs and streaming state (where the body is left
+    out to keep the state small).
     """
     counted = F.col("attempt").between(1, 1 + max_retries)
     fatal = F.col("error").isNotNull() & (F.col("error") != "timeout")
     success = is_success(F.col("status"), F.col("content_type"))
-    agg = responses.groupBy(*REQUEST_KEYS).agg(
+    body = F.col("body")
+    empty_body = body.isNull() | F.trim(body).isin("", "{}")
+    first = [F.col("attempt"), F.col("response_id"), empty_body.alias("empty")]
+    if keep_body:
+        first.append(body.alias("body"))
+    return responses.groupBy(*REQUEST_KEYS).agg(
         F.min(F.when(fatal & counted, F.col("attempt"))).alias("_stop_at"),
-        F.min(F.when(success & counted,
-                     F.struct("attempt", "response_id", "body"))).alias("_first"),
+        F.min(F.when(success & counted, F.struct(*first))).alias("_first"),
     )
+
+
+def request_outcomes(summary: DataFrame) -> DataFrame:
+    """Attempt, response id and outcome (ok, empty, failed) of each request
+    from its ``attempt_summary``; the body too when the summary has it.
+
+    Attempts after one that ended with an error other than a timeout do not
+    count.
+    """
     usable = F.col("_first").isNotNull() & (
         F.col("_stop_at").isNull() | (F.col("_first.attempt") <= F.col("_stop_at")))
-    body = F.col("_first.body")
-    empty_body = body.isNull() | F.trim(body).isin("", "{}")
-    return agg.select(
+    cols = [
         *REQUEST_KEYS,
         F.when(usable, F.col("_first.attempt")).alias("attempt"),
         F.when(usable, F.col("_first.response_id")).alias("response_id"),
         F.when(~usable, F.lit("failed"))
-        .when(empty_body, F.lit("empty"))
+        .when(F.col("_first.empty"), F.lit("empty"))
         .otherwise(F.lit("ok")).alias("outcome"),
-        F.when(usable, body).alias("body"),
-    )
+    ]
+    first_fields = summary.schema["_first"].dataType.fieldNames()
+    if "body" in first_fields:
+        cols.append(F.when(usable, F.col("_first.body")).alias("body"))
+    return summary.select(*cols)
+
+
+def resolved_requests(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
+    """One row per request with its first counted success, outcome and body.
+
+    Attempts 1 .. 1 + max_retries count; attempts after one that ended with
+    an error other than a timeout do not.  Repeated deliveries of an attempt
+    are tie-broken by response_id.  A partial aggregate per request runs
+    before the shuffle, so only one candidate per request and map task moves.
+    """
+    return request_outcomes(attempt_summary(responses, max_retries))
 
 
 def resolve_attempts(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:

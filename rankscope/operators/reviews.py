@@ -20,6 +20,19 @@ def _group_keys(df: DataFrame) -> list[str]:
     return lead + ["query", "position", "productId"]
 
 
+def review_line_values(reviews: DataFrame) -> DataFrame:
+    """The per-line inputs of the review aggregates, next to the group keys:
+    rating and votes with null as 0, word count of the body, titled flag."""
+    rating = F.coalesce(F.col("rating"), F.lit(0.0)).cast("double")
+    up = F.coalesce(F.col("helpfulPositive"), F.lit(0)).cast("long")
+    down = F.coalesce(F.col("helpfulNegative"), F.lit(0)).cast("long")
+    return reviews.select(
+        *_group_keys(reviews), rating.alias("_r"), up.alias("_up"), down.alias("_down"),
+        word_count(F.col("reviewText")).alias("_w"),
+        (~is_blank(F.col("title"))).alias("_titled"),
+    )
+
+
 def review_features(reviews: DataFrame, close_gap: bool = False) -> DataFrame:
     """Thirteen aggregates per ranked product with reviews, in one pass.
 
@@ -29,14 +42,7 @@ def review_features(reviews: DataFrame, close_gap: bool = False) -> DataFrame:
     falls in no bucket unless ``close_gap`` puts it in the last one.
     """
     keys = _group_keys(reviews)
-    rating = F.coalesce(F.col("rating"), F.lit(0.0)).cast("double")
-    up = F.coalesce(F.col("helpfulPositive"), F.lit(0)).cast("long")
-    down = F.coalesce(F.col("helpfulNegative"), F.lit(0)).cast("long")
-    lined = reviews.select(
-        *keys, rating.alias("_r"), up.alias("_up"), down.alias("_down"),
-        word_count(F.col("reviewText")).alias("_w"),
-        (~is_blank(F.col("title"))).alias("_titled"),
-    )
+    lined = review_line_values(reviews)
     w = F.col("_w")
     top_floor = 101 if close_gap else 102
     return lined.groupBy(*keys).agg(
