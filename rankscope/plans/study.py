@@ -73,18 +73,14 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.report_lines(L.model_weights(files), files)
 
 
-def study_to_leaderboards(spark: SparkSession, data_dir: str,
-                          top_n: int = L.PIPELINE_TOP_N) -> DataFrame:
-    """Study files to the weighted global leaderboard of every study.
-
-    Writes the top features, model weights, report lines and leaderboard
-    under one output folder and returns the leaderboard.
-    """
-    files = _files(spark, data_dir)
+def leaderboards_of(spark: SparkSession, files: DataFrame, out: str,
+                    top_n: int = L.PIPELINE_TOP_N) -> DataFrame:
+    """Top features, model weights, report lines and the weighted global
+    leaderboard of study files, written under ``out``; returns the
+    leaderboard read back from its written copy."""
     global_files = files.filter(F.col("scope") == "global")
     tops = L.top_features(L.standardize_importance(global_files), top_n)
     weights = L.model_weights(files)
-    out = new_output_dir(spark, "study_to_leaderboards")
     tops.write.partitionBy("model").parquet(f"{out}/top_features")
     weights.write.parquet(f"{out}/model_weights")
     L.report_lines(weights, files).write.parquet(f"{out}/report_lines")
@@ -93,3 +89,14 @@ def study_to_leaderboards(spark: SparkSession, data_dir: str,
     board.write.parquet(f"{out}/global_leaderboard")
     return spark.read.parquet(f"{out}/global_leaderboard").orderBy(
         "study_id", F.desc("score_weighted"), F.desc("score_equal"), "rank", "model")
+
+
+def study_to_leaderboards(spark: SparkSession, data_dir: str,
+                          top_n: int = L.PIPELINE_TOP_N) -> DataFrame:
+    """Study files to the weighted global leaderboard of every study.
+
+    Writes the top features, model weights, report lines and leaderboard
+    under one output folder and returns the leaderboard.
+    """
+    return leaderboards_of(spark, _files(spark, data_dir),
+                           new_output_dir(spark, "study_to_leaderboards"), top_n)
