@@ -115,3 +115,62 @@ def explain_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     if fitted is None:
         return spark.createDataFrame([(t, 0, 0.0, 0.0, 0.0, "neutral") for t in table.features], schema)
     return explain(fitted, table, shap_sample(table)).drop("_idx")
+
+
+def _product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = product_features(read_table(spark, data_dir, "product_records"))
+    return rows.filter(F.col("position").isNotNull())
+
+
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty seeded trials over the search space on the global product
+    table, and a refit of the chosen settings; one row per trial."""
+    from rankscope.models.tuning import tune
+
+    table = M.product_training_table(_product_rows(spark, data_dir))
+    return tune(spark, table, new_output_dir(spark, "models/tuned"))
+
+
+def fit_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tuned model per query with at least 10 rows (query not an input);
+    samples and validation RMSE on the position scale per query.
+
+    The list of eligible queries is collected: it is bounded by the search
+    term list, not by the data."""
+    from rankscope.models.tuning import group_rmse
+    from rankscope.operators.features import eligible_groups
+
+    rows = _product_rows(spark, data_dir)
+    groups = eligible_groups(rows, "query", 10).orderBy("query").collect()
+    table = M.product_training_table(rows, with_query=False)
+    results = dict(group_rmse(spark, table, "query", [g["query"] for g in groups],
+                              new_output_dir(spark, "models/per_query")))
+    return spark.createDataFrame([(g["query"], g["samples"], results.get(g["query"]))
+                                  for g in groups], "query string, samples long, rmse double")
+
+
+def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the global model fitted on the first run of each 2^40
+    run_id block, then add trees with the remaining rows (same settings,
+    no tuning); RMSE before and after on the new rows' validation share."""
+    from rankscope.models.tuning import continue_fit, position_rmse
+
+    table = M.product_training_table(_product_rows(spark, data_dir))
+    runs = table.rows.select("run_id").distinct()
+    first = runs.groupBy(F.shiftright("run_id", 40).alias("_block")).agg(
+        F.min("run_id").alias("run_id")).select("run_id")
+    start = M.TrainingTable(table.rows.join(first, "run_id", "left_semi"), table.features,
+                            table.keys)
+    new = M.TrainingTable(table.rows.join(first, "run_id", "left_anti"), table.features,
+                          table.keys)
+    out = new_output_dir(spark, "models/continued")
+    fitted = M.fit_position_model(spark, start, GLOBAL_PARAMS, f"{out}/start", "start")
+    schema = "trees_before int, trees_after int, rmse_before double, rmse_after double"
+    if fitted is None:
+        return spark.createDataFrame([], schema)
+    base = fitted.ensemble
+    continued = continue_fit(spark, base, GLOBAL_PARAMS, new, f"{out}/added")
+    holdout = new.rows.filter(F.col("split") == "validation")
+    return spark.createDataFrame(
+        [(len(base.trees), len(continued.trees), position_rmse(holdout, base),
+          position_rmse(holdout, continued))], schema)
