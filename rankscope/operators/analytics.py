@@ -26,7 +26,12 @@ FREQUENT_SHARE = 0.01
 def rank_changes(records: DataFrame) -> DataFrame:
     """Position movement of each (query, productId) between consecutive runs
     in which it is ranked; its lowest position counts within a run."""
-    per_run = records.groupBy("query", "productId", "run_id").agg(F.min("position").alias("position"))
+    # One shuffle on (query, productId) serves both the per-run minimum and
+    # the window; a product rarely repeats within one query and run, so a
+    # map-side partial aggregate would save little.
+    per_run = (records.select("query", "productId", "run_id", "position")
+               .repartition("query", "productId")
+               .groupBy("query", "productId", "run_id").agg(F.min("position").alias("position")))
     w = Window.partitionBy("query", "productId").orderBy("run_id")
     moved = per_run.select(
         "query", "productId", "run_id",
