@@ -52,9 +52,24 @@ def _batch_schema(batch: DataFrame, exclude: tuple[str, ...]) -> T.StructType:
     return T.StructType([f for f in batch.schema.fields if f.name not in exclude])
 
 
+def batch_schema(batch: DataFrame, order_col: str | None = None,
+                 exclude: tuple[str, ...] = ("run_id",)) -> T.StructType:
+    """The columns of a batch that its stored documents hold."""
+    return _batch_schema(batch, exclude + ((order_col,) if order_col else ()))
+
+
+def stored_fingerprints(history: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
+    """``_fp`` of every stored document of ``kind`` that has all of the
+    schema's keys (see ``document_fingerprint``)."""
+    return (history.filter(F.col("kind") == kind)
+            .select(document_fingerprint(parse_document(F.col("data")), schema).alias("_fp"))
+            .filter(F.col("_fp").isNotNull()))
+
+
 def mark_new_rows(history: DataFrame, batch: DataFrame, kind: str,
                   order_col: str | None = None,
-                  exclude: tuple[str, ...] = ("run_id",)) -> DataFrame:
+                  exclude: tuple[str, ...] = ("run_id",),
+                  fingerprints: DataFrame | None = None) -> DataFrame:
     """Every batch row, flagged ``is_new`` when no stored document of
     ``kind`` contains it, and packed as ``data``.
 
@@ -67,17 +82,14 @@ def mark_new_rows(history: DataFrame, batch: DataFrame, kind: str,
     Stored documents are reduced to distinct fingerprints, so the join adds
     at most one match per batch row; the window that finds the first value
     partitions by the same fingerprint and reuses the join's shuffle.
+    ``fingerprints`` (an ``_fp`` column) replaces the scan of ``history``
+    when the caller keeps the stored fingerprints itself.
     """
-    drop = exclude + ((order_col,) if order_col else ())
-    schema = _batch_schema(batch, drop)
+    schema = batch_schema(batch, order_col, exclude)
     names = [f.name for f in schema.fields]
-    stored = (
-        history.filter(F.col("kind") == kind)
-        .select(document_fingerprint(parse_document(F.col("data")), schema).alias("_fp"))
-        .filter(F.col("_fp").isNotNull())
-        .distinct()
-        .withColumn("_stored", F.lit(True))
-    )
+    if fingerprints is None:
+        fingerprints = stored_fingerprints(history, kind, schema)
+    stored = fingerprints.select("_fp").distinct().withColumn("_stored", F.lit(True))
     keep = [order_col] if order_col else []
     rows = batch.select(*keep, *names, row_fingerprint(schema).alias("_fp"))
     flagged = rows.join(stored, "_fp", "left")
@@ -90,10 +102,11 @@ def mark_new_rows(history: DataFrame, batch: DataFrame, kind: str,
 
 
 def new_rows(history: DataFrame, batch: DataFrame, kind: str,
-             order_col: str | None = None, exclude: tuple[str, ...] = ("run_id",)) -> DataFrame:
+             order_col: str | None = None, exclude: tuple[str, ...] = ("run_id",),
+             fingerprints: DataFrame | None = None) -> DataFrame:
     """Batch rows that no stored document of ``kind`` contains (see
     ``mark_new_rows``), with their packed documents."""
-    marked = mark_new_rows(history, batch, kind, order_col, exclude)
+    marked = mark_new_rows(history, batch, kind, order_col, exclude, fingerprints)
     return marked.filter(F.col("is_new")).drop("is_new")
 
 

@@ -72,6 +72,8 @@ ON_TIME_SCHEMA = T.StructType([
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_landed_at", T.TimestampType())])
 
+FINGERPRINT_SCHEMA = T.StructType([T.StructField("_fp", T.StringType())])
+
 HISTORY_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -158,21 +160,34 @@ def append_history(spark: SparkSession, source: str, history: DataFrame, out_dir
 
     The history seen by batch ``n`` is ``history`` plus the rows appended by
     batches before ``n``; a re-run batch replaces its own rows, so each run
-    is appended exactly once.  Returns the appended rows as
-    ``(query, position, productId, data)``.
+    is appended exactly once.  The given history is fingerprinted once each
+    time the stream starts; each batch then adds the fingerprints of what
+    it inserted, so no batch re-reads the stored documents.  Returns the
+    appended rows as ``(query, position, productId, data)``.
     """
-    appended = f"{out_dir}/appended"
+    appended, added_fps = f"{out_dir}/appended", f"{out_dir}/fingerprints"
+    base_fps = f"{out_dir}/base_fingerprints"
+    kind = "product_features"
+    stream = read_stream(spark, source, files_per_trigger)
+    schema = H.batch_schema(product_features(stream, as_of), "run_id")
+    H.stored_fingerprints(history, kind, schema).distinct() \
+        .write.mode("overwrite").parquet(base_fps)
     base = history.select(*HISTORY_SCHEMA.fieldNames())
+    base_max = base.agg(F.coalesce(F.max("row_id"), F.lit(0)).alias("row_id"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        current = base.unionByName(
-            read_changelog(spark, appended, HISTORY_SCHEMA, before=batch_id).drop("batch_id"))
-        rows = product_features(batch, as_of)
-        inserted = H.new_rows(current, rows, "product_features", order_col="run_id")
-        write_batch(H.stored_rows(current, inserted, "product_features"), appended, batch_id)
-
-    writer = read_stream(spark, source, files_per_trigger).writeStream.foreachBatch(process)
-    run_until_caught_up(writer, f"{out_dir}/checkpoint")
+        earlier = read_changelog(spark, appended, HISTORY_SCHEMA, before=batch_id)
+        fps = spark.read.parquet(base_fps).unionByName(
+            read_changelog(spark, added_fps, FINGERPRINT_SCHEMA, before=batch_id).drop("batch_id"))
+        ids = base_max.unionByName(earlier.select("row_id"))
+        inserted = H.new_rows(base, product_features(batch, as_of), kind,
+                              order_col="run_id", fingerprints=fps)
+        rows = H.stored_rows(ids, inserted, kind).persist()
+        write_batch(rows, appended, batch_id)
+        write_batch(H.stored_fingerprints(rows, kind, schema), added_fps, batch_id)
+        rows.unpersist()
+
+    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
     added = H.with_document(read_changelog(spark, appended, HISTORY_SCHEMA))
     return added.select(F.col("d_query").alias("query"), F.col("d_position").alias("position"),
                         F.col("d_productId").alias("productId"), "data")
