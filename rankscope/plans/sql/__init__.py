@@ -10,6 +10,16 @@ from __future__ import annotations
 from importlib import resources
 
 
+# A query may name another file's result as ``@<name>``; the other file's
+# query is put in its place as a subquery.
+_INCLUDES = ("product_features",)
+
+
 def reference_sql(name: str) -> str:
-    """The SQL text of ``<name>.sql`` in this folder."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL text of ``<name>.sql`` in this folder, with included results
+    written out."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for other in _INCLUDES:
+        if f"@{other}" in text:
+            text = text.replace(f"@{other}", f"({reference_sql(other)})")
+    return text
