@@ -68,3 +68,14 @@ def test_snapshot_lines_replay(spark, small_dir):
     for run in [r.run_id for r in products.select("run_id").distinct().collect()]:
         p = products.filter(F.col("run_id") == run)
         assert report[(run, "products")] == (p.count(), p.select("query").distinct().count())
+
+
+def test_nested_review_snapshot_roundtrip(spark, small_dir):
+    responses = spark.read.parquet(os.path.join(small_dir, "crawl_responses.parquet"))
+    resolved = C.resolved_requests(responses)
+    ranked = C.rank_hits(C.assemble_search_pages(resolved))
+    reviews = C.attach_reviews(ranked, C.assemble_reviews(resolved))
+    out = new_output_dir(spark, "test-nested-reviews")
+    S.write_nested_review_snapshot(ranked, reviews, out)
+    back = S.read_nested_review_snapshot(spark, out)
+    assert _rows(back, reviews.columns) == _rows(reviews, reviews.columns)
