@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankscope.operators.joins import HOT_ROWS, fanout_join
 from rankscope.schemas import REVIEW_ITEM, REVIEWS_BODY, SEARCH_BODY
 
 REQUEST_KEYS = ["run_id", "kind", "request_key", "page"]
@@ -232,9 +233,13 @@ def assemble_reviews(resolved: DataFrame, max_reviews: int = DEFAULT_MAX_REVIEWS
     )
 
 
-def attach_reviews(ranked: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Assembled reviews fanned out to every ranked hit of their product."""
-    joined = ranked.join(reviews, ["run_id", "productId"], "inner")
+def attach_reviews(ranked: DataFrame, reviews: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Assembled reviews fanned out to every ranked hit of their product.
+
+    A product ranked under more than ``hot_rows`` queries of one run has
+    its fan-out split over salt buckets (see ``fanout_join``).
+    """
+    joined = fanout_join(ranked, reviews, ["run_id", "productId"], "inner", hot_rows)
     return joined.select(
         "run_id", "query", "position", "productId", "review_seq",
         *[f.name for f in REVIEW_ITEM.fields],
