@@ -64,8 +64,14 @@ def tokenize_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_vocabulary(spark: SparkSession, data_dir: str):
-    docs = product_text_docs(spark, data_dir).cache()
+    """Term counts of the product-text documents and their vocabulary.
+
+    The term counts are persisted: cleaning and tokenising long
+    descriptions is the costly step, and both the vocabulary and the
+    TF-IDF weights read them."""
+    docs = product_text_docs(spark, data_dir)
     terms = E.document_terms(docs, PRODUCT_DOC, F.col("text"), (1, 1), english_stop_words())
+    terms = terms.persist()
     min_df, cap = PRODUCT_TEXT_PRESET
     vocab = E.fit_vocabulary(terms, PRODUCT_DOC, docs.count(), min_df, cap)
     return terms, vocab
