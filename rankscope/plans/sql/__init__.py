@@ -12,7 +12,7 @@ from importlib import resources
 
 # A query may name another file's result as ``@<name>``; the other file's
 # query is put in its place as a subquery.
-_INCLUDES = ("product_features",)
+_INCLUDES = ("product_features", "resolved_requests", "assemble_search_pages", "rank_hits")
 
 
 def reference_sql(name: str) -> str:
