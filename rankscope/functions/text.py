@@ -80,8 +80,9 @@ def tokens(col: Column, stop_words: list[str] | None = None) -> Column:
     """Unigram tokens of already-cleaned text, stop words removed, in order."""
     words = F.regexp_extract_all(F.lower(F.coalesce(col, F.lit(""))), F.lit(TOKEN_RUN), 1)
     if stop_words:
-        stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-        words = F.filter(words, lambda w: ~F.array_contains(stops, w))
+        # A long literal list becomes a hash-set lookup (InSet) per token.
+        stops = sorted(set(stop_words))
+        words = F.filter(words, lambda w: ~w.isin(stops))
     return words
 
 
