@@ -105,3 +105,39 @@ def frequent_terms(terms: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame
     return counts.join(totals, "query").filter(
         F.col("count") > F.col("total_tokens") * share).select(
         "query", F.col("token").alias("term"), "count", "total_tokens")
+
+
+def crawl_health_trend(rates: DataFrame) -> DataFrame:
+    """Per request kind and run, in run order: the failure share, the share
+    of the kind's previous run and the change, to spot a source that starts
+    failing before it empties a run.  The input is the per (run, kind)
+    failure table, a handful of rows per run."""
+    w = Window.partitionBy("kind").orderBy("run_id")
+    trend = rates.select(
+        "kind", "run_id", "requests", "failed", "failure_rate",
+        F.lag("run_id").over(w).alias("previous_run_id"),
+        F.lag("failure_rate").over(w).alias("previous_failure_rate"))
+    return trend.withColumn("change", F.col("failure_rate") - F.col("previous_failure_rate"))
+
+
+def position_correlations(features: DataFrame, keys: tuple[str, ...] = ("run_id", "query",
+                                                                          "position")) -> DataFrame:
+    """Per query and numeric product feature: rows, and the Pearson
+    correlation of the feature with search position (negative: larger
+    values go with better ranks).  Null when the feature or the position
+    does not vary within the query.  Correlation is algebraic, so partial
+    sums run before the shuffle and a query with many rows is merged from
+    its partial aggregates."""
+    numeric = [c for c, t in features.dtypes
+               if t in ("double", "bigint", "int") and c not in keys]
+    values = features.select("query", F.col("position").cast("double").alias("position"),
+                             *[F.col(c).cast("double").alias(c) for c in numeric])
+    long = values.unpivot(["query", "position"], numeric, "feature", "value")
+    # Covariance over the product of standard deviations; a zero spread
+    # gives null instead of a division error.
+    stats = long.groupBy("query", "feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.covar_samp("value", "position").alias("_cov"),
+        (F.stddev_samp("value") * F.stddev_samp("position")).alias("_spread"))
+    r = F.try_divide(F.col("_cov"), F.when(F.col("_spread") > 0, F.col("_spread")))
+    return stats.select("query", "feature", "rows", r.alias("correlation"))

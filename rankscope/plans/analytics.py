@@ -46,3 +46,16 @@ def frequent_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = texts.select(*keys, concat_text(["title", "reviewText"]).alias("text"))
     terms = document_terms(docs, keys, F.col("text"), (1, 1), english_stop_words())
     return A.frequent_terms(terms)
+
+
+def crawl_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure share per request kind across consecutive crawl runs."""
+    from rankscope.operators import crawl as C
+
+    responses = read_table(spark, data_dir, "crawl_responses")
+    return A.crawl_health_trend(C.crawl_failure_rates(C.resolved_requests(responses), responses))
+
+
+def position_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each numeric product feature with position, per query."""
+    return A.position_correlations(product_features(read_table(spark, data_dir, "product_records")))

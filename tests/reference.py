@@ -26,6 +26,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if abs(v) < 1e-12:
+            return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

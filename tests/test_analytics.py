@@ -82,3 +82,32 @@ def test_baseline_rmse_by_brute_force(spark):
     # run 3 by mean(1, 2, 4) = 7/3.  Query b has no other run with a position.
     errs = [(3.5 - 1) ** 2, (3.5 - 2) ** 2, (2 - 4) ** 2, (7 / 3 - 3) ** 2]
     assert got == {"a": (4, pytest.approx(math.sqrt(sum(errs) / 4)))}
+
+
+def test_crawl_health_trend(spark):
+    # Made-up failure table of two kinds over three runs.
+    rates = spark.createDataFrame(
+        [(1, "search", 10, 1, 0.1), (2, "search", 10, 3, 0.3), (5, "search", 10, 2, 0.2),
+         (2, "reviews", 4, 0, 0.0)],
+        "run_id long, kind string, requests long, failed long, failure_rate double")
+    got = {(r.kind, r.run_id): (r.previous_run_id, r.change)
+           for r in A.crawl_health_trend(rates).collect()}
+    assert got[("search", 1)] == (None, None)
+    assert got[("search", 2)][0] == 1 and got[("search", 2)][1] == pytest.approx(0.2)
+    assert got[("search", 5)][0] == 2 and got[("search", 5)][1] == pytest.approx(-0.1)
+    assert got[("reviews", 2)] == (None, None)
+
+
+def test_position_correlations_by_numpy(spark):
+    # Made-up feature rows: price falls with position in query a, is flat in b.
+    rows = [(1, "a", p, float(10 - p), float(p % 3)) for p in range(1, 8)] + \
+           [(1, "b", p, 5.0, float(p)) for p in range(1, 5)]
+    df = spark.createDataFrame(rows, "run_id long, query string, position long, price double, "
+                                     "ratingCount double")
+    got = {(r.query, r.feature): (r.rows, r.correlation)
+           for r in A.position_correlations(df).collect()}
+    pos = np.arange(1, 8, dtype=float)
+    assert got[("a", "price")] == (7, pytest.approx(-1.0))
+    assert got[("a", "ratingCount")][1] == pytest.approx(np.corrcoef(pos % 3, pos)[0, 1])
+    assert got[("b", "price")] == (4, None)
+    assert got[("b", "ratingCount")][1] == pytest.approx(1.0)
