@@ -15,13 +15,19 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Streaming state (request outcomes, review histograms) lives in RocksDB, so
+# it spills to local disk instead of growing the executor heap.
+ROCKSDB_STATE_STORE = ("org.apache.spark.sql.execution.streaming.state."
+                       "RocksDBStateStoreProvider")
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "rankscope") -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE is on so that shuffle partitions are coalesced for small inputs and
-    skewed join partitions are split at run time.
+    skewed join partitions are split at run time; streaming state is kept in
+    RocksDB.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -32,6 +38,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
