@@ -13,7 +13,8 @@ from importlib import resources
 # A query may name another file's result as ``@<name>``; the other file's
 # query is put in its place as a subquery.
 _INCLUDES = ("product_features", "resolved_requests", "assemble_search_pages", "rank_hits",
-             "assemble_reviews", "crawl_failure_rates")
+             "assemble_reviews", "crawl_failure_rates", "per_query_rmse", "model_weights",
+             "best_model_per_query")
 
 
 def reference_sql(name: str) -> str:
