@@ -14,7 +14,8 @@ from importlib import resources
 # query is put in its place as a subquery.
 _INCLUDES = ("product_features", "resolved_requests", "assemble_search_pages", "rank_hits",
              "assemble_reviews", "crawl_failure_rates", "per_query_rmse", "model_weights",
-             "best_model_per_query")
+             "best_model_per_query", "standardize_importance", "top_features",
+             "feature_consensus")
 
 
 def reference_sql(name: str) -> str:
