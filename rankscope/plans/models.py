@@ -160,9 +160,9 @@ def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     first = runs.groupBy(F.shiftright("run_id", 40).alias("_block")).agg(
         F.min("run_id").alias("run_id")).select("run_id")
     start = M.TrainingTable(table.rows.join(first, "run_id", "left_semi"), table.features,
-                            table.keys)
+                            table.keys, table.artifacts)
     new = M.TrainingTable(table.rows.join(first, "run_id", "left_anti"), table.features,
-                          table.keys)
+                          table.keys, table.artifacts)
     out = new_output_dir(spark, "models/continued")
     fitted = M.fit_position_model(spark, start, GLOBAL_PARAMS, f"{out}/start", "start")
     schema = "trees_before int, trees_after int, rmse_before double, rmse_after double"

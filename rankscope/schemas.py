@@ -160,3 +160,52 @@ FEATURE_KINDS = {
     "review_features": REVIEW_FEATURES,
     "review_texts": REVIEW_TEXTS,
 }
+
+
+# Snapshot tables replayed into the feature tables: one product line per
+# (run, query, position) and one review line per listed review.
+PRODUCT_SNAPSHOT = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("query", T.StringType()),
+    T.StructField("position", T.LongType()),
+    T.StructField("productId", T.StringType()),
+    T.StructField("product", PRODUCT_BODY),
+])
+
+REVIEW_SNAPSHOT = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("query", T.StringType()),
+    T.StructField("position", T.LongType()),
+    T.StructField("productId", T.StringType()),
+    T.StructField("review_seq", T.LongType()),
+] + list(REVIEW_ITEM.fields))
+
+
+class SnapshotSchemaError(ValueError):
+    """A snapshot table lacks a column or holds it with another type."""
+
+
+def _problems(actual: T.DataType, expected: T.DataType, path: str) -> list[str]:
+    if isinstance(expected, T.StructType):
+        if not isinstance(actual, T.StructType):
+            return [f"{path}: expected a struct, found {actual.simpleString()}"]
+        found = {f.name: f.dataType for f in actual.fields}
+        out = []
+        for f in expected.fields:
+            name = f"{path}.{f.name}" if path else f.name
+            if f.name not in found:
+                out.append(f"{name}: missing")
+            else:
+                out.extend(_problems(found[f.name], f.dataType, name))
+        return out
+    if actual != expected:
+        return [f"{path}: expected {expected.simpleString()}, found {actual.simpleString()}"]
+    return []
+
+
+def validate_schema(schema: T.StructType, expected: T.StructType, table: str) -> None:
+    """Raise ``SnapshotSchemaError`` unless every expected column (and
+    nested field) is present with its type; extra columns are allowed."""
+    problems = _problems(schema, expected, "")
+    if problems:
+        raise SnapshotSchemaError(f"{table}: " + "; ".join(problems))

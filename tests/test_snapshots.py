@@ -79,3 +79,20 @@ def test_nested_review_snapshot_roundtrip(spark, small_dir):
     S.write_nested_review_snapshot(ranked, reviews, out)
     back = S.read_nested_review_snapshot(spark, out)
     assert _rows(back, reviews.columns) == _rows(reviews, reviews.columns)
+
+
+def test_snapshot_schemas_validate(spark, small_dir):
+    from rankscope.schemas import (PRODUCT_SNAPSHOT, REVIEW_SNAPSHOT, SnapshotSchemaError,
+                                   validate_schema)
+
+    records = spark.read.parquet(os.path.join(small_dir, "product_records.parquet"))
+    reviews = spark.read.parquet(os.path.join(small_dir, "review_records.parquet"))
+    validate_schema(records.schema, PRODUCT_SNAPSHOT, "product_records")
+    validate_schema(reviews.schema, REVIEW_SNAPSHOT, "review_records")
+    broken = reviews.drop("review_seq").withColumn("position", F.col("position").cast("string"))
+    try:
+        validate_schema(broken.schema, REVIEW_SNAPSHOT, "review_records")
+    except SnapshotSchemaError as exc:
+        assert "review_seq: missing" in str(exc) and "position: expected bigint" in str(exc)
+    else:
+        raise AssertionError("a broken snapshot schema must be rejected")

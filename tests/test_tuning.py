@@ -99,3 +99,17 @@ def test_continue_keeps_start_trees_and_adds_more(spark):
     assert np.array_equal(continued.weights[:n], fitted.ensemble.weights)
     holdout = new.rows.filter(F.col("split") == "validation")
     assert position_rmse(holdout, continued) >= 0
+
+
+def test_fitted_model_stores_its_inputs(spark):
+    table = planted(spark)
+    table.artifacts["codes_query"] = spark.createDataFrame([("a", 0), ("b", 1)],
+                                                           "value string, code int")
+    out = new_output_dir(spark, "test-stored")
+    params = BoostingParams(trees=5, learning_rate=0.1, max_depth=3, min_leaf_rows=2)
+    fit_position_model(spark, table, params, out, "m")
+    names = [r.feature for r in spark.read.parquet(f"{out}/inputs/features").orderBy("index")
+             .collect()]
+    assert names == table.features
+    assert spark.read.parquet(f"{out}/inputs/target").first().label == "ln(1 + position)"
+    assert spark.read.parquet(f"{out}/inputs/codes_query").count() == 2
