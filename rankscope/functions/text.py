@@ -24,10 +24,6 @@ TOKEN_RUN = r"([\p{L}\p{N}_]{2,})"
 # Anything that could be an HTML character reference (&name, &#10, &#x1F).
 _ENTITY_HINT = r"&[#A-Za-z]"
 
-# White space as the cleaner's rules define it, including the four ASCII
-# separator controls that count as white space in Unicode-aware regexes.
-_ASCII_SPACE = r" \t\n\x0B\f\r\x1c-\x1f"
-
 
 @F.pandas_udf(T.StringType())
 def _unescape_html(text: pd.Series) -> pd.Series:
@@ -51,12 +47,12 @@ def clean_text(col: Column) -> Column:
     text = F.lower(decode_entities(col))
     text = F.regexp_replace(text, r"<[^>]+>", " ")
     text = F.regexp_replace(text, r"(?U)(?:http[^\s\x1c-\x1f]+|www\.[^\s\x1c-\x1f]+)", " ")
-    text = F.regexp_replace(text, r"[^\x00-\x7F]+", " ")
-    text = F.regexp_replace(text, r"[\r\n\t]+", " ")
-    text = F.regexp_replace(text, "[^A-Za-z0-9_" + _ASCII_SPACE + r".,!?\"'\-]", " ")
-    text = F.regexp_replace(text, "[" + _ASCII_SPACE + "]+", " ")
-    text = F.regexp_replace(text, r"^ | $", "")
-    return F.coalesce(text, F.lit(""))
+    # Non-ASCII runs, CR/LF/TAB runs and other characters all become spaces
+    # and white space then collapses to one space, so a single pass that
+    # turns each maximal run of characters outside the kept set into one
+    # space gives the same text.
+    text = F.regexp_replace(text, r"[^A-Za-z0-9_.,!?\"'\-]+", " ")
+    return F.coalesce(F.trim(text), F.lit(""))
 
 
 def word_count(col: Column) -> Column:
