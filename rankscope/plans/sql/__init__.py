@@ -15,7 +15,7 @@ from importlib import resources
 _INCLUDES = ("product_features", "resolved_requests", "assemble_search_pages", "rank_hits",
              "assemble_reviews", "crawl_failure_rates", "per_query_rmse", "model_weights",
              "best_model_per_query", "standardize_importance", "top_features",
-             "feature_consensus", "attach_products", "attach_reviews")
+             "feature_consensus", "attach_products", "attach_reviews", "review_features")
 
 
 def reference_sql(name: str) -> str:
