@@ -71,7 +71,8 @@ def mark_new_rows(history: DataFrame, batch: DataFrame, kind: str,
                   exclude: tuple[str, ...] = ("run_id",),
                   fingerprints: DataFrame | None = None) -> DataFrame:
     """Every batch row, flagged ``is_new`` when no stored document of
-    ``kind`` contains it, and packed as ``data``.
+    ``kind`` contains it, packed as ``data``, with its fingerprint ``_fp``
+    (the fingerprint its stored document will have).
 
     Contains means: the document has every batch column as a key with an
     equal value (numbers as numbers, null equal to null, a missing key not
@@ -98,7 +99,7 @@ def mark_new_rows(history: DataFrame, batch: DataFrame, kind: str,
         first = F.min(order_col).over(Window.partitionBy("_fp"))
         is_new = is_new & (F.col(order_col) == first)
     return flagged.select(*keep, *names, is_new.alias("is_new"),
-                          pack_document(names).alias("data"))
+                          pack_document(names).alias("data"), "_fp")
 
 
 def new_rows(history: DataFrame, batch: DataFrame, kind: str,
@@ -107,7 +108,7 @@ def new_rows(history: DataFrame, batch: DataFrame, kind: str,
     """Batch rows that no stored document of ``kind`` contains (see
     ``mark_new_rows``), with their packed documents."""
     marked = mark_new_rows(history, batch, kind, order_col, exclude, fingerprints)
-    return marked.filter(F.col("is_new")).drop("is_new")
+    return marked.filter(F.col("is_new")).drop("is_new", "_fp")
 
 
 def stored_rows(history: DataFrame, inserted: DataFrame, kind: str) -> DataFrame:
