@@ -161,8 +161,9 @@ def append_history(spark: SparkSession, source: str, history: DataFrame, out_dir
     The history seen by batch ``n`` is ``history`` plus the rows appended by
     batches before ``n``; a re-run batch replaces its own rows, so each run
     is appended exactly once.  The given history is fingerprinted once each
-    time the stream starts; each batch then adds the fingerprints of what
-    it inserted, so no batch re-reads the stored documents.  Returns the
+    time the stream starts; each batch then adds the fingerprints of the rows
+    it inserted (computed when marking them), so no batch re-reads stored
+    documents.  Returns the
     appended rows as ``(query, position, productId, data)``.
     """
     appended, added_fps = f"{out_dir}/appended", f"{out_dir}/fingerprints"
@@ -180,12 +181,12 @@ def append_history(spark: SparkSession, source: str, history: DataFrame, out_dir
         fps = spark.read.parquet(base_fps).unionByName(
             read_changelog(spark, added_fps, FINGERPRINT_SCHEMA, before=batch_id).drop("batch_id"))
         ids = base_max.unionByName(earlier.select("row_id"))
-        inserted = H.new_rows(base, product_features(batch, as_of), kind,
-                              order_col="run_id", fingerprints=fps)
-        rows = H.stored_rows(ids, inserted, kind).persist()
-        write_batch(rows, appended, batch_id)
-        write_batch(H.stored_fingerprints(rows, kind, schema), added_fps, batch_id)
-        rows.unpersist()
+        marked = H.mark_new_rows(base, product_features(batch, as_of), kind,
+                                 order_col="run_id", fingerprints=fps)
+        inserted = marked.filter("is_new").select("data", "_fp").persist()
+        write_batch(H.stored_rows(ids, inserted, kind), appended, batch_id)
+        write_batch(inserted.select("_fp"), added_fps, batch_id)
+        inserted.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
     added = H.with_document(read_changelog(spark, appended, HISTORY_SCHEMA))
