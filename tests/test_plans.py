@@ -49,3 +49,9 @@ def test_rank_changes_shuffles_once(spark, tiny_dir):
     text = plan_text(analytics.rank_changes(spark, tiny_dir))
     physical = text.split("\n\n")[0]
     assert physical.count("Exchange") == 1
+
+
+def test_history_lookup_pushes_the_kind_filter_into_the_scan(spark, tiny_dir):
+    text = plan_text(history.lookup_history(spark, tiny_dir, query="q"))
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
+    assert any("kind" in line for line in pushed), pushed
