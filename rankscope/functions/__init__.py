@@ -1,0 +1 @@
+"""Column functions: text cleaning, words and tokens, dates, JSON document values."""

@@ -1,0 +1 @@
+"""Readers and writers: landed tables, streams, snapshots, stored documents and study files."""
