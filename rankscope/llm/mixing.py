@@ -130,7 +130,7 @@ def mixed_passages(lines: DataFrame, targets: DataFrame, block_words: int = BLOC
     pieces = pieces.select("line", "place", "block", "start",
                            F.greatest(F.col("start") - first, F.lit(0)).alias("low"),
                            (F.col("start") + F.col("size") - first).alias("high"))
-    return (pieces.join(deal_slots(targets, block_words, seed), ["place", "block"])
+    return (pieces.join(deal_slots(targets, block_words, seed).hint("merge"), ["place", "block"])
             .withColumn("words", F.least("high", "length") - F.col("low")).filter("words > 0")
             .select("shard", "round", "line",
                     (first + F.col("low") - F.col("start")).alias("begin"), "words"))
