@@ -61,15 +61,18 @@ class Words(NamedTuple):
 
 
 class TextChunk(NamedTuple):
-    """Consecutive texts as lower-cased bytes; text i is data[offsets[i]:offsets[i + 1]]."""
+    """Consecutive texts as bytes; text i is data[offsets[i]:offsets[i + 1]]."""
 
     first: int
     data: np.ndarray
     offsets: np.ndarray
 
+    def lowered(self) -> TextChunk:
+        return self._replace(data=LOWER[self.data])
 
-def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[TextChunk]:
-    """Cut a text column into chunks of about `limit` bytes."""
+
+def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES, lower: bool = True) -> Iterator[TextChunk]:
+    """Cut a text column into chunks of about `limit` bytes, with A-Z in lower case."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)
     offsets = offsets[column.offset:column.offset + len(column) + 1]
@@ -78,8 +81,9 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[TextChun
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        part = LOWER[data[offsets[first]:offsets[last]]]
-        yield TextChunk(first, part, offsets[first:last + 1] - offsets[first])
+        part = TextChunk(first, data[offsets[first]:offsets[last]],
+                         offsets[first:last + 1] - offsets[first])
+        yield part.lowered() if lower else part
         first = last
 
 
