@@ -104,8 +104,10 @@ def near_copy_report(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int) -> DataFrame:
-    """The documents with one of each group left, the one with the smallest `doc_id`. Of rows
-    that repeat that id in other groups' texts, each is judged by its own text."""
-    kept = (near_copy_report(docs, percent).filter("not kept").select("doc_id").distinct())
-    kept = F.broadcast(kept) if kept.count() <= BROADCAST_IDS else kept
-    return docs.join(kept, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents with one of each group left: the one with the smallest `doc_id`. Documents
+    without an id can't be told apart and stay."""
+    dropped = stored(near_copy_report(docs, percent).filter("not kept and doc_id is not null")
+                     .select("doc_id").distinct(), "near_copies")
+    if dropped.count() <= BROADCAST_IDS:
+        dropped = F.broadcast(dropped)
+    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
