@@ -13,7 +13,10 @@ import numpy as np
 WINDOW = 32
 STEP = WINDOW // 2
 WIDTH = 32
-BATCH = 128
+BATCH = 128  # windows for one training step
+
+# Windows worked on together, few enough for their arrays to stay in the processor's cache.
+AT_ONCE = 32
 
 Weights = dict[str, np.ndarray]
 
@@ -51,34 +54,66 @@ def unflatten(values: np.ndarray, ids: int) -> Weights:
 LATER = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
 
 
-def forward(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Hidden state at every place of every window, and what the backward pass needs."""
-    x = w["embed"][inputs] + w["place"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + LATER
+def forward(w: Weights, inputs: np.ndarray, first: int = 0) -> tuple[np.ndarray, tuple]:
+    """Hidden state at the places of every window from `first` on, and what the backward pass
+    needs. Earlier places only give context."""
+    x = w["embed"][inputs]
+    x += w["place"]
+    k, v = x @ w["key"], x @ w["value"]
+    x = x[:, first:] if first else x
+    q = x @ (w["query"] * np.float32(WIDTH ** -0.5))
+    a = q @ k.transpose(0, 2, 1)
+    a += LATER[first:]
     a -= a.max(axis=2, keepdims=True)
     np.exp(a, out=a)
     a /= a.sum(axis=2, keepdims=True)
     c = a @ v
-    h = x + c @ w["join"]
-    z = np.maximum(h @ w["widen"] + w["lift"], 0)
-    return h + z @ w["narrow"], (x, q, k, v, a, c, h, z)
+    h = c @ w["join"]
+    h += x
+    z = h @ w["widen"]
+    z += w["lift"]
+    np.maximum(z, 0, out=z)
+    g = z @ w["narrow"]
+    g += h
+    return g, (x, q, k, v, a, c, h, z)
+
+
+def chances(w: Weights, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unnormalised chance of every id after each state, and their sum."""
+    logits = states @ w["output"]
+    logits += w["prior"]
+    logits -= logits.max(axis=-1, keepdims=True)
+    np.exp(logits, out=logits)
+    return logits, logits.sum(axis=-1, keepdims=True)
 
 
-def log_chances(w: Weights, states: np.ndarray) -> np.ndarray:
-    """Natural log of the chance of every id after each state."""
-    logits = states @ w["output"] + w["prior"]
-    logits -= logits.max(axis=-1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
+def log_chance(w: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Natural log of the chance of the target after each state."""
+    every, total = chances(w, states)
+    found = np.take_along_axis(every, targets[..., None], -1)
+    return np.log(np.maximum(found, np.float32(1e-37)) / total)[..., 0]
+
+
+def slopes(w: Weights, rows: np.ndarray) -> Weights:
+    """Gradient of the mean loss over windows of `WINDOW + 1` ids; -1 marks what lies past the
+    end of a text."""
+    inputs, targets = np.maximum(rows[:, :-1], 0), np.maximum(rows[:, 1:], 0)
+    shares = ((rows[:, 1:] >= 0) / max((rows[:, 1:] >= 0).sum(), 1))[..., None].astype(np.float32)
+    total = None
+    for at in range(0, len(rows), AT_ONCE):
+        part = slice(at, at + AT_ONCE)
+        found = _slopes(w, inputs[part], targets[part], shares[part])
+        total = found if total is None else {name: total[name] + found[name] for name in total}
+    return total
 
 
-def slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> Weights:
-    """Gradient of the mean loss over the places that `counts` marks."""
+def _slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> Weights:
+    """Gradient of the loss, each place weighing its share."""
     g, (x, q, k, v, a, c, h, z) = forward(w, inputs)
-    d_logits = np.exp(log_chances(w, g))
+    d_logits, total = chances(w, g)
+    d_logits *= shares / total
     np.put_along_axis(d_logits, targets[..., None],
-                      np.take_along_axis(d_logits, targets[..., None], 2) - 1, 2)
-    d_logits *= (counts / counts.sum())[..., None].astype(np.float32)
+                      np.take_along_axis(d_logits, targets[..., None], 2) - shares, 2)
 
     def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
@@ -88,12 +123,14 @@ def slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarr
     d_h = d_g + d_z @ w["widen"].T
     d_c = d_h @ w["join"].T
     d_a = d_c @ v.transpose(0, 2, 1)
-    d_s = a * (d_a - (d_a * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
-    d_q, d_k, d_v = d_s @ k, d_s.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_c
+    d_a -= np.einsum("bij,bij->bi", d_a, a)[..., None]
+    d_a *= a
+    d_q = d_a @ k * np.float32(WIDTH ** -0.5)
+    d_k, d_v = d_a.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ d_c
     d_x = d_h + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-    d_embed = np.zeros_like(w["embed"])
-    np.add.at(d_embed, inputs, d_x)
-    return {"embed": d_embed, "place": d_x.sum(axis=0), "query": product(x, d_q),
+    marks = np.zeros((inputs.size, len(w["embed"])), dtype=d_x.dtype)
+    marks[np.arange(inputs.size), inputs.ravel()] = 1
+    return {"embed": product(marks, d_x), "place": d_x.sum(axis=0), "query": product(x, d_q),
             "key": product(x, d_k), "value": product(x, d_v), "join": product(c, d_h),
             "widen": product(h, d_z), "lift": d_z.sum(axis=(0, 1)), "narrow": product(z, d_g),
             "output": product(g, d_logits), "prior": d_logits.sum(axis=(0, 1))}
@@ -111,8 +148,7 @@ def train(w: Weights, windows: np.ndarray, least_steps: int, rate: float, seed:
         for first in range(0, len(order), BATCH):
             rows = windows[order[first:first + BATCH]].astype(np.int64)
             step += 1
-            slope = slopes(w, np.maximum(rows[:, :-1], 0), np.maximum(rows[:, 1:], 0), rows[:, 1:] >= 0)
-            for name, value in slope.items():
+            for name, value in slopes(w, rows).items():
                 mean[name] += 0.1 * (value - mean[name])
                 square[name] += 0.01 * (value * value - square[name])
                 w[name] -= rate * (mean[name] / (1 - 0.9 ** step)
@@ -142,12 +178,11 @@ def score_texts(w: Weights, ids: np.ndarray, bounds: np.ndarray, begin: int) ->
     """Natural log of the chance of each text's whole sequence of ids."""
     windows, text, first = cut_windows(ids, bounds, begin)
     scores = np.zeros(len(bounds) - 1)
-    for scored, rows in ((slice(None), np.flatnonzero(first)), (slice(STEP, None), np.flatnonzero(~first))):
-        for at in range(0, len(rows), BATCH):
-            part = rows[at:at + BATCH]
-            inputs, targets = np.maximum(windows[part, :-1], 0), windows[part, 1:][:, scored]
-            states, _ = forward(w, inputs)
-            chances = np.take_along_axis(log_chances(w, states[:, scored]),
-                                         np.maximum(targets, 0)[..., None], 2)[..., 0]
-            scores += np.bincount(text[part], (chances * (targets >= 0)).sum(axis=1), len(scores))
+    for begins, rows in ((0, np.flatnonzero(first)), (STEP, np.flatnonzero(~first))):
+        for at in range(0, len(rows), AT_ONCE):
+            part = rows[at:at + AT_ONCE]
+            targets = windows[part, 1 + begins:]
+            states, _ = forward(w, np.maximum(windows[part, :-1], 0), begins)
+            logs = log_chance(w, states, np.maximum(targets, 0)) * (targets >= 0)
+            scores += np.bincount(text[part], logs.sum(axis=1, dtype=np.float64), len(scores))
     return scores

@@ -15,6 +15,7 @@ from rankscope.llm.near_copies import near_copy_report
 from rankscope.llm.packing import pack_documents
 from rankscope.llm.pieces import with_pieces
 from rankscope.llm.quality import score_quality
+from rankscope.llm.repeated_passages import find_repeats
 from rankscope.llm.scoring import score_documents
 from rankscope.llm.search import top_matches
 from rankscope.llm.tables import documents
@@ -25,6 +26,7 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
 NEAR_PERCENT = 85
+PASSAGE_PERCENT = 80
 MATCHES = 10
 
 # Files of the tokenizer folder, which the environment variable TOKENIZER_DIR names.
@@ -51,6 +53,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(documents(spark, data_dir), tokenizer_file(BYTE_RANKS))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of text to remove because an earlier one says the same."""
+    return find_repeats(documents(spark, data_dir), PASSAGE_PERCENT)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, learned from the labelled ones."""
     return score_quality(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
