@@ -61,13 +61,20 @@ def _levels(kind: int, values: np.ndarray) -> np.ndarray:
 
 
 def text_and_meta_slots(batch: pa.RecordBatch) -> Iterator[tuple[int, Slots, Slots]]:
-    """Both views of the documents of a batch, chunk by chunk."""
+    """Both views of the documents of a batch, chunk by chunk. Punctuation separates words here,
+    and counts as a share of the text."""
     source = np.array([hash_of(s) for s in batch["source"].to_pylist()], dtype=np.uint64)
     lang = np.array([hash_of(s) for s in batch["lang"].to_pylist()], dtype=np.uint64)
     texts = batch["text"]
     for chunk in text_chunks(texts, lower=False):
         count = len(chunk.offsets) - 1
-        words = hash_words(chunk.lowered())
+        data = chunk.data
+        capital = (data >= 65) & (data <= 90)
+        digit = (data >= 48) & (data <= 57)
+        blank = (data <= 32)
+        mark = (data < 127) & ~capital & ~digit & ~blank & ~((data >= 97) & (data <= 122))
+        bare = chunk._replace(data=np.where(mark, np.uint8(32), data))
+        words = hash_words(bare.lowered())
         owner = np.repeat(np.arange(count), np.diff(words.bounds))
         size = np.maximum(np.diff(chunk.offsets), 1)
 
@@ -75,11 +82,6 @@ def text_and_meta_slots(batch: pa.RecordBatch) -> Iterator[tuple[int, Slots, Slo
             sums = np.concatenate([[0], np.cumsum(found)])
             return np.ceil(SHARES * np.diff(sums[chunk.offsets]) / size)
 
-        data = chunk.data
-        capital = (data >= 65) & (data <= 90)
-        digit = (data >= 48) & (data <= 57)
-        blank = (data <= 32)
-        mark = (data < 127) & ~capital & ~digit & ~blank & ~((data >= 97) & (data <= 122))
         total = np.maximum(np.diff(words.bounds), 1)
         distinct = np.diff(np.searchsorted(
             np.unique(owner.astype(np.uint64) << np.uint64(40) | (words.hashes >> np.uint64(24)))
