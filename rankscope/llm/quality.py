@@ -34,10 +34,15 @@ ROUNDS = 3
 # Share of the unlabelled documents that a view labels for the other one in each round.
 SURE_SHARE = 0.1
 
+# A feature that fewer training documents have would only be learned by heart.
+LEAST_USES = 8
+
 WORD_SLOTS = 1 << 18
 META_SLOTS = 1 << 12
 SHARES = 16  # levels of a measured share
-ACCEPT = 0.5
+
+# Losing a good document costs more than keeping a bad one.
+ACCEPT = 0.4
 
 VIEWS = {"text_slots": WORD_SLOTS, "meta_slots": META_SLOTS}
 
@@ -61,8 +66,8 @@ def _levels(kind: int, values: np.ndarray) -> np.ndarray:
 
 
 def text_and_meta_slots(batch: pa.RecordBatch) -> Iterator[tuple[int, Slots, Slots]]:
-    """Both views of the documents of a batch, chunk by chunk. Punctuation separates words here,
-    and counts as a share of the text."""
+    """Both views of the documents of a batch, chunk by chunk. Words count
+    twice, once as written, with case and punctuation, and once as bare letters and digits."""
     source = np.array([hash_of(s) for s in batch["source"].to_pylist()], dtype=np.uint64)
     lang = np.array([hash_of(s) for s in batch["lang"].to_pylist()], dtype=np.uint64)
     texts = batch["text"]
@@ -90,8 +95,9 @@ def text_and_meta_slots(batch: pa.RecordBatch) -> Iterator[tuple[int, Slots, Slo
         shape = [_levels(k, v) for k, v in enumerate((
             share(capital), share(digit), share(mark), np.ceil(SHARES * distinct / total),
             np.log2(total).astype(int) * 100 + np.ceil(SHARES * distinct / total)))]
-        text = _distinct(np.concatenate([owner, *[every] * len(shape)]),
-                         np.concatenate([words.hashes, *shape]) % np.uint64(WORD_SLOTS), count)
+        marked = hash_words(chunk)
+        text = _distinct(np.concatenate([owner, np.repeat(every, np.diff(marked.bounds)), *[every] * len(shape)]),
+                         np.concatenate([words.hashes, mix(marked.hashes), *shape]) % np.uint64(WORD_SLOTS), count)
         lines = np.concatenate([[0], np.cumsum(data == 10)])
         lines = np.diff(lines[chunk.offsets]) + 1
         part = slice(chunk.first, chunk.first + count)
@@ -124,6 +130,8 @@ class Logistic:
             shrink: float = 1e-4) -> Logistic:
         sums = np.full(len(self.weights), 1e-6, dtype=np.float32)
         bias_sum, order = 1e-6, np.random.default_rng(5)
+        often = np.bincount(rows.values, minlength=len(self.weights))[rows.values] >= LEAST_USES
+        rows = Slots(rows.values[often], np.concatenate([[0], np.cumsum(often)])[rows.bounds])
         balance = np.where(good, 0.5 / max(good.mean(), 1e-3), 0.5 / max(1 - good.mean(), 1e-3))
         for _ in range(epochs):
             for part in np.array_split(order.permutation(len(good)), max(1, len(good) // 256)):
@@ -172,7 +180,11 @@ class QualityModel(NamedTuple):
 
 
 def co_train(labelled: list[Slots], good: np.ndarray, other: list[Slots]) -> QualityModel:
-    """Fit both views, exchanging sure labels over rounds, then calibrate and blend them."""
+    """Fit both views, exchanging sure labels over rounds, then calibrate and blend them.
+
+    The final weights are the mean of those and of a fit to all labels, the held-out ones
+    included.
+    """
     held = np.arange(len(good)) % 5 == 0
     train, test = np.flatnonzero(~held), np.flatnonzero(held)
     count = len(other[0].bounds) - 1
@@ -191,7 +203,11 @@ def co_train(labelled: list[Slots], good: np.ndarray, other: list[Slots]) -> Qua
             surest = np.argsort(-np.abs(odds), kind="stable")[:int(SURE_SHARE * count * (turn + 1))]
             given[1 - k] = {int(i): bool(odds[i] > 0) for i in surest if abs(odds[i]) > 3}
     odds = np.column_stack([v.raw(take(r, test)) * s[0] + s[1] for v, r, s in zip(views, labelled, scales)])
-    return QualityModel(views, scales, calibrate(odds, good[test]))
+    whole = [Logistic(slots).fit(rows, good) for rows, slots in zip(labelled, VIEWS.values())]
+    mean = [Logistic(slots) for slots in VIEWS.values()]
+    for both, first, last in zip(mean, views, whole):
+        both.weights, both.bias = (first.weights + last.weights) / 2, (first.bias + last.bias) / 2
+    return QualityModel(mean, scales, calibrate(odds, good[test]))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
