@@ -74,8 +74,9 @@ def encode_categories(df: DataFrame, cols=PRODUCT_CATEGORICAL) -> DataFrame:
 
 def model_columns(df: DataFrame, drop=PRODUCT_DROP, target: str = "position",
                   keys=ROW_ID) -> list[str]:
-    """Input columns of the model, in table order."""
-    skip = set(drop) | {target} | set(keys) - {"query"}
+    """Input columns of the model, in table order. The label is made from the target, so it is
+    no input either."""
+    skip = set(drop) | {target, "label"} | set(keys) - {"query"}
     return [c for c in df.columns if c not in skip]
 
 

@@ -71,16 +71,6 @@ PRODUCT_BODY = T.StructType([
 # Key columns that every feature table starts with.
 ROW_KEYS = ["query", "position", "productId"]
 
-# The 17 product feature columns stored as ln(1 + x).
-LOGGED_PRODUCT_COLUMNS = [
-    "days_since_release", "days_since_update", "approximateSizeInBytes",
-    "maxInstallSizeInBytes", "description_length", "shortDescription_length",
-    "screenshots_count", "ratingCount", "platforms_count",
-    "permissionsRequired_count", "images_count", "features_count",
-    "description_word_count", "averageRating", "msrp", "title_length",
-    "title_word_count",
-]
-
 PRODUCT_FEATURES = T.StructType([
     T.StructField("query", T.StringType()),
     T.StructField("position", T.LongType()),

@@ -8,7 +8,6 @@ intermediate tables put them under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,7 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Read from ``spark.checkpoint.dir``.  Only when the session names none
-    (a local test session) is a private folder created and registered.
+    (a local test session) is a folder in the warehouse registered instead,
+    which executors share with the driver too.
     """
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF)
@@ -68,7 +68,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="rankscope-"))
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 

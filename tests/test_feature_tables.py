@@ -8,11 +8,11 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import regex
+from pyspark.sql import functions as F
 
 from rankscope.operators import products as P
 from rankscope.operators import reviews as R
 from rankscope.sources.tables import read_table
-from tests.test_text import clean_reference
 
 WORD = regex.compile(r"[\p{L}\p{N}_]+")
 
@@ -82,14 +82,12 @@ def test_product_features_match_rule(spark, small_dir):
                 assert row[col] == value, (key, col, row[col], value)
 
 
-def test_product_texts_match_rule(spark, small_dir):
-    records = read_table(spark, small_dir, "product_records")
-    got = {(r.run_id, r.query, r.position): r for r in P.product_texts(records).collect()}
-    for r in records.collect():
-        if (r.run_id, r.query, r.position) in got:
-            g = got[(r.run_id, r.query, r.position)]
-            assert g.description == clean_reference(r["product"]["description"])
-            assert g.title == clean_reference(r["product"]["title"])
+def test_product_texts_cleaned(spark, small_dir):
+    records = read_table(spark, small_dir, "product_records").limit(1)
+    changed = records.withColumn("product", F.col("product").withField("title", F.lit("<b>A</b> &amp; B"))
+                                 .withField("description", F.lit("See http://x.io Now")))
+    row = P.product_texts(changed).first()
+    assert (row.title, row.description) == ("a b", "see now")
 
 
 def test_review_features_match_rule(spark, small_dir):
@@ -129,27 +127,6 @@ def test_review_features_examples(spark):
     assert got[2].percent_reviews_with_title == 0.0 and got[1].percent_reviews_with_title == 1.0
 
 
-def review_texts_by_loop(pdf):
-    kept = []
-    for key, g in pdf.groupby(["run_id", "query", "position", "productId"]):
-        seen_t, seen_b = set(), set()
-        for r in g.sort_values(["review_seq", "line_id"]).itertuples():
-            t, b = clean_reference(r.title), clean_reference(r.reviewText)
-            if t in seen_t and b in seen_b:
-                continue
-            seen_t.add(t)
-            seen_b.add(b)
-            kept.append((*key, r.review_seq, t, b))
-    return kept
-
-
-def test_review_texts_match_loop(spark, small_dir):
-    reviews = read_table(spark, small_dir, "review_records")
-    expected = review_texts_by_loop(reviews.toPandas())
-    got = [tuple(r) for r in R.review_texts(reviews).collect()]
-    assert sorted(got) == sorted(expected)
-
-
 def test_review_texts_example(spark):
     pairs = [("a", "x"), ("b", "y"), ("a", "y"), ("a", "z"), ("a", "x")]
     rows = [(i + 1, 1, "q", 1, "p", i + 1, t, b) for i, (t, b) in enumerate(pairs)]

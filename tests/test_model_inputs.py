@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankscope.operators import terms as TM
-from rankscope.operators.features import holdout_split, training_rows
+from rankscope.operators.features import (holdout_split, model_columns, prepare_target,
+                                          training_rows)
 
 
 def test_holdout_split_is_seeded_stable_and_near_a_fifth(spark):
@@ -60,3 +61,8 @@ def test_no_wanted_terms_is_an_error(spark):
                                "term_id long, term string, origin string")
     with pytest.raises(TM.NoSearchTerms):
         TM.search_keys(df).collect()
+
+
+def test_label_is_no_model_input(spark):
+    rows = spark.createDataFrame([(1, 3, "q", 2.0)], "run_id long, position long, query string, price double")
+    assert model_columns(prepare_target(rows)) == model_columns(rows)
