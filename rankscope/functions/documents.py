@@ -14,12 +14,14 @@ from pyspark.sql import types as T
 
 DOC_MAP = "map<string,string>"
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-            T.DoubleType, T.DecimalType)
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_NUMERIC = (*_INTEGRAL, T.FloatType, T.DoubleType, T.DecimalType)
 
-# Doubles are compared to this many significant digits, which absorbs
+# Whole numbers are compared exactly, fractions to this many significant digits, which absorbs
 # last-bit differences between math libraries that produced stored values.
-SIGNIFICANT_DIGITS = 12
+SIGNIFICANT_DIGITS = 14
+
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 _NULL = "\u0000"
 _SEP = "\u0001"
@@ -44,17 +46,19 @@ def json_value(doc: Column, key: str) -> Column:
 
 
 def lenient_double(text: Column) -> Column:
-    """Number or numeric text to double; anything else null."""
-    return F.trim(text).try_cast("double")
+    """Decimal number text to double, and a stored NaN as it is; anything else null."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(_DECIMAL) | (trimmed == "NaN"), trimmed.try_cast("double"))
+
+
+def _whole(number: Column) -> Column:
+    """A double without a fraction as long, else null."""
+    return F.when(number == F.floor(number), number.try_cast("long"))
 
 
 def lenient_long(text: Column) -> Column:
     """Integral number or text to long; integral doubles such as 3.0 too."""
-    as_double = lenient_double(text)
-    return F.coalesce(
-        F.trim(text).try_cast("long"),
-        F.when(as_double == F.floor(as_double), as_double.try_cast("long")),
-    )
+    return F.coalesce(F.trim(text).try_cast("long"), _whole(lenient_double(text)))
 
 
 def lenient_boolean(text: Column) -> Column:
@@ -76,7 +80,7 @@ def typed_value(text: Column, data_type: T.DataType) -> Column:
     """Value text cast leniently to the declared type."""
     if isinstance(data_type, T.BooleanType):
         return lenient_boolean(text)
-    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+    if isinstance(data_type, _INTEGRAL):
         return lenient_long(text).cast(data_type)
     if isinstance(data_type, _NUMERIC):
         return lenient_double(text).cast(data_type)
@@ -90,10 +94,10 @@ def unpack_document(doc: Column, schema: T.StructType) -> list[Column]:
     return [typed_value(json_value(doc, f.name), f.dataType).alias(f.name) for f in schema.fields]
 
 
-def _number_token(value: Column) -> Column:
-    v = value.cast("double")
-    return F.when(v.isNull() | F.isnan(v), F.lit(_NULL)).otherwise(
-        F.concat(F.lit("n"), F.format_string(f"%.{SIGNIFICANT_DIGITS}g", v + F.lit(0.0))))
+def _number_token(number: Column, whole: Column) -> Column:
+    """Text of a double, or of its exact whole value where that isn't null."""
+    return F.when(number.isNull() | F.isnan(number), F.lit(_NULL)).otherwise(F.concat(
+        F.lit("n"), F.coalesce(whole.cast("string"), F.format_string(f"%.{SIGNIFICANT_DIGITS}g", number))))
 
 
 def value_token(col: Column, data_type: T.DataType) -> Column:
@@ -102,7 +106,8 @@ def value_token(col: Column, data_type: T.DataType) -> Column:
         return F.when(col.isNull(), F.lit(_NULL)).otherwise(
             F.concat(F.lit("b"), col.cast("string")))
     if isinstance(data_type, _NUMERIC):
-        return _number_token(col)
+        number = col.cast("double")
+        return _number_token(number, col if isinstance(data_type, _INTEGRAL) else _whole(number))
     if isinstance(data_type, T.DateType):
         return F.coalesce(F.concat(F.lit("s"), F.date_format(col, "yyyy-MM-dd")), F.lit(_NULL))
     return F.coalesce(F.concat(F.lit("s"), col.cast("string")), F.lit(_NULL))
@@ -113,8 +118,9 @@ def stored_token(doc: Column, key: str, data_type: T.DataType) -> Column:
     raw = json_value(doc, key)
     if isinstance(data_type, _NUMERIC):
         number = lenient_double(raw)
+        whole = lenient_long(raw) if isinstance(data_type, _INTEGRAL) else _whole(number)
         return (F.when(raw.isNull() | (raw == "NaN"), F.lit(_NULL))
-                .when(number.isNotNull(), _number_token(number))
+                .when(number.isNotNull(), _number_token(number, whole))
                 .otherwise(F.concat(F.lit("s"), raw)))
     if isinstance(data_type, T.BooleanType):
         return F.when(raw.isNull(), F.lit(_NULL)).otherwise(F.concat(F.lit("b"), F.lower(raw)))

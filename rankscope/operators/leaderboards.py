@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankscope.sources.study import csv_rows, file_headers, number
+from rankscope.sources.study import csv_rows, number
 
 # Column names that hold the feature name, in order of preference.
 NAME_COLUMNS = ["feature", "term", "token", "ngram", "word", "feature_name", "name"]
@@ -53,7 +53,7 @@ def _numeric_fallback(rows: DataFrame) -> DataFrame:
     cells = rows.select("file_id", F.posexplode("header").alias("idx", "col"), "cells")
     cells = cells.withColumn("v", F.col("cells")[F.col("col")])
     per_col = cells.groupBy("file_id", "idx", "col").agg(
-        F.min(F.when(_missing(F.col("v")) | F.trim("v").try_cast("double").isNotNull(), 1)
+        F.min(F.when(_missing(F.col("v")) | number(F.col("v")).isNotNull(), 1)
               .otherwise(0)).alias("_ok"),
         F.count_if(~_missing(F.col("v"))).alias("_filled"))
     numeric = per_col.filter((F.col("_ok") == 1) & (F.col("_filled") > 0))
@@ -109,10 +109,9 @@ def top_features(std: DataFrame, top_n: int = 30) -> DataFrame:
 
 
 def _summary_rows(files: DataFrame, scope: str) -> DataFrame:
-    rows = csv_rows(files.filter((F.col("kind") == "summary") & (F.col("scope") == scope)))
-    lowered = F.map_from_arrays(F.transform("header", lambda c: F.lower(F.trim(c))),
-                                F.map_values("cells"))
-    return rows.withColumn("lc", lowered)
+    """Data lines of one scope's summary files; ``lc`` has the cells by lower-case name."""
+    summaries = files.filter((F.col("kind") == "summary") & (F.col("scope") == scope))
+    return csv_rows(summaries, lower_names=True).withColumnRenamed("cells", "lc")
 
 
 def model_weights(files: DataFrame) -> DataFrame:
@@ -124,8 +123,8 @@ def model_weights(files: DataFrame) -> DataFrame:
     rows = _summary_rows(files, "global")
     first = rows.groupBy("study_id", "model").agg(
         F.min(F.struct("line", F.col("lc")["rmse"].alias("v")))["v"].alias("_v"))
-    headers = file_headers(files.filter((F.col("kind") == "summary") & (F.col("scope") == "global")))
-    models = headers.select("study_id", "model").distinct()
+    models = (files.filter((F.col("kind") == "summary") & (F.col("scope") == "global"))
+              .select("study_id", "model").distinct())
     rmse = models.join(first, ["study_id", "model"], "left").withColumn("rmse", number(F.col("_v")))
     per_study = Window.partitionBy("study_id")
     usable = F.col("rmse").isNotNull() & (F.col("rmse") >= 0) & ~F.col("rmse").isin(float("inf"))
@@ -184,12 +183,16 @@ def model_overview(per_query: DataFrame, best: DataFrame, weights: DataFrame) ->
 
 def feature_consensus(files: DataFrame, top_n: int = 30) -> DataFrame:
     """Across a model's per-query importance files: how often each feature
-    makes the top N, mean and median share, mean rank and impact shares."""
+    makes the top N, mean and median share, mean rank and impact shares.
+    A feature that a file lists twice counts once, at its better rank."""
     per_query_files = files.filter((F.col("kind") == "importance") & (F.col("scope") == "per_query"))
     totals = per_query_files.groupBy("study_id", "model").agg(
         F.count(F.lit(1)).alias("queries_total"))
     tops = top_features(standardize_importance(per_query_files), top_n)
-    agg = tops.groupBy("study_id", "model", "feature").agg(
+    listed = tops.groupBy("study_id", "model", "file_id", "feature").agg(
+        F.min(F.struct("rank", "normalized_importance", "impact_shap")).alias("best")).select(
+        "study_id", "model", "feature", "best.*")
+    agg = listed.groupBy("study_id", "model", "feature").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.avg("normalized_importance").alias("mean_normalized_importance"),
         F.median("normalized_importance").alias("median_normalized_importance"),

@@ -8,53 +8,52 @@ name to value text, so files with different headers share one table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Widest CSV row that is parsed (columns beyond it are ignored).
-MAX_COLUMNS = 16
+from rankscope.functions.documents import lenient_double
 
-_CELLS = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
+# A cell is quoted, with quotes inside doubled, or runs to the next comma or line end.
+_CELL = r'(?:[ \t]*+"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+_RECORD = rf"\n({_CELL}(?:,{_CELL})*+)"
 
 FILE_KEYS = ["file_id", "study_id", "model", "scope", "query", "kind"]
 
 
-def csv_rows(files: DataFrame) -> DataFrame:
-    """One row per non-blank data line: file keys, ``header`` (array of
+def _cells(record: Column) -> Column:
+    """The cell texts of a CSV record, without their quotes; empty cells are null."""
+    def text(cell: Column) -> Column:
+        cell = F.trim(cell)
+        quoted = F.regexp_replace(F.regexp_extract(cell, r'(?s)^"(.*)"$', 1), '""', '"')
+        return F.nullif(F.when(cell.startswith('"') & (quoted != ""), quoted).otherwise(
+            F.when(cell != '""', cell)), F.lit(""))
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})")), text)
+
+
+def csv_rows(files: DataFrame, lower_names: bool = False) -> DataFrame:
+    """One row per non-blank data record: file keys, ``header`` (array of
     column names), ``line`` (1-based) and ``cells`` (name -> value text).
 
-    Blank lines are skipped.  Quoted fields may hold commas; a quoted field
-    spanning lines is not supported.
+    Quoted cells may hold commas, line breaks and doubled quotes. A column
+    without a name is called ``""``; of columns with one name, the first
+    counts. ``lower_names`` puts the names in lower case first.
     """
-    lines = F.filter(F.split(F.regexp_replace("content", "\r\n?", "\n"), "\n"),
-                     lambda s: F.trim(s) != "")
-    parse = lambda s: F.from_csv(s, _CELLS, {"ignoreLeadingWhiteSpace": "true",
-                                             "ignoreTrailingWhiteSpace": "true"})
-    header_struct = parse(F.get(lines, 0))
-    header = F.filter(F.array(*[header_struct[f"c{i}"] for i in range(MAX_COLUMNS)]),
-                      lambda c: c.isNotNull())
-    framed = files.select(*FILE_KEYS, header.alias("header"),
-                          F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("_data"))
-    rows = framed.select(*FILE_KEYS, "header", F.posexplode("_data").alias("_i", "_text"))
-    cells = parse(F.col("_text"))
-    values = F.array(*[cells[f"c{i}"] for i in range(MAX_COLUMNS)])
-    return rows.select(
-        *FILE_KEYS, "header", (F.col("_i") + 1).cast("int").alias("line"),
-        F.map_from_arrays(F.col("header"), F.slice(values, 1, F.size("header"))).alias("cells"),
-    )
-
-
-def file_headers(files: DataFrame) -> DataFrame:
-    """File keys and the header of every file, empty files included."""
-    first = F.get(F.split(F.regexp_replace("content", "\r\n?", "\n"), "\n"), 0)
-    header_struct = F.from_csv(first, _CELLS, {"ignoreLeadingWhiteSpace": "true",
-                                               "ignoreTrailingWhiteSpace": "true"})
-    header = F.filter(F.array(*[header_struct[f"c{i}"] for i in range(MAX_COLUMNS)]),
-                      lambda c: c.isNotNull())
-    return files.select(*FILE_KEYS, header.alias("header"))
-
-
-def number(text) -> F.Column:
+    text = F.concat(F.lit("\n"), F.regexp_replace("content", "\r\n?", "\n"))
+    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD)), lambda r: F.trim(r) != "")
+    header = F.transform(_cells(F.get("_records", F.lit(0))), lambda c: F.coalesce(c, F.lit("")))
+    if lower_names:
+        header = F.transform(header, F.lower)
+    rows = (files.select(*FILE_KEYS, records.alias("_records"))
+            .select(*FILE_KEYS, header.alias("header"), F.posexplode("_records").alias("line", "_record"))
+            .filter("line > 0").withColumn("_values", _cells(F.col("_record"))))
+    names = F.array_distinct("header")
+    values = F.transform(names, lambda n: F.get(
+        "_values", (F.array_position("header", n) - 1).cast("int")))
+    return rows.select(*FILE_KEYS, "header", "line", F.map_from_arrays(names, values).alias("cells"))
+
+
+def number(text: Column) -> Column:
     """Value text to double; unparseable text and NaN give null."""
-    v = F.trim(text).try_cast("double")
+    v = lenient_double(text)
     return F.when(~F.isnan(v), v)

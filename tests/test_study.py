@@ -80,3 +80,38 @@ def test_report_lines(files):
     assert got[(1, "product_features")] == "- **product_features**: RMSE = 2.00000"
     assert got[(2, "review_features")] == "- **review_features**: RMSE = 4.50000"
     assert got[(3, None)] == "- No global summaries found."
+
+
+def test_csv_layouts(spark):
+    # Made-up files: an index column, quotes, a quoted line break, repeated names, a wide table.
+    wide = ",".join(f"c{i}" for i in range(20)) + ",feature,importance\n" + "x," * 20 + "far,7\n"
+    rows = [(1, ",feature,importance\r\n0,a,2\r\n\r\n1,b,3\r\n"),
+            (2, 'feature,importance\n"say ""hi"", you",1\n"two\nlines",4\n"",5\n'),
+            (3, "feature,importance,feature\na,1,z\n5\" screen,2,y\nshort\n"),
+            (4, wide), (5, ""), (6, "feature,importance\na,12f\n")]
+    files = spark.createDataFrame(
+        [(i, 1, "m", "global", None, "importance", text) for i, text in rows], FILE_SCHEMA)
+    got = {(r.file_id, r.line): (r.feature, r.score) for r in L.standardize_importance(files).collect()}
+    assert got == {(1, 1): ("a", 2.0), (1, 2): ("b", 3.0), (2, 1): ('say "hi", you', 1.0),
+                   (2, 2): ("two\nlines", 4.0), (2, 3): (None, 5.0), (3, 1): ("a", 1.0),
+                   (3, 2): ('5" screen', 2.0), (3, 3): ("short", 0.0), (4, 1): ("far", 7.0),
+                   (6, 1): ("a", 0.0)}
+
+
+def test_summary_with_index_column_and_repeated_names(spark):
+    # Made-up summary files.
+    files = spark.createDataFrame([
+        (1, 1, "a", "global", None, "summary", ",rmse\n0,2.0\n"),
+        (2, 1, "b", "per_query", None, "summary", "query,rmse,RMSE\nq,1.5,9\n")], FILE_SCHEMA)
+    assert [(r.rmse, r.weight) for r in L.model_weights(files).collect()] == [(2.0, 1.0)]
+    assert [(r.query, r.rmse) for r in L.per_query_rmse(files).collect()] == [("q", 1.5)]
+
+
+def test_consensus_counts_files(spark):
+    # Made-up files; the first lists its feature twice.
+    files = spark.createDataFrame(
+        [(i, 1, "m", "per_query", f"q{i}", "importance", "feature,importance\n" + lines)
+         for i, lines in enumerate(["a,3\na,1\n", "b,1\n"])], FILE_SCHEMA)
+    got = {r.feature: (r.appearances, r.presence_rate, r.mean_normalized_importance)
+           for r in L.feature_consensus(files).collect()}
+    assert got == {"a": (1, 0.5, 0.75), "b": (1, 0.5, 1.0)}

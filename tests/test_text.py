@@ -63,3 +63,10 @@ def test_parse_iso_date(spark):
     got = [r.d for r in df.select(parse_iso_date(F.col("s")).alias("d")).collect()]
     expected = [pd.Timestamp("2020-04-07").date()] * 3 + [None] * 3
     assert got == expected
+
+
+def test_dates_need_a_day(spark):
+    values = ["20200407T232543Z", "20200407", "2020-04-07T2325Z", "12:30", "T12:30", "2020-13-01", "2020"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, s string")
+    got = [str(r.d) for r in df.orderBy("i").select(parse_iso_date(F.col("s")).alias("d")).collect()]
+    assert got == ["2020-04-07"] * 3 + ["None"] * 4
