@@ -36,7 +36,7 @@ DEFAULT_MAX_REVIEWS = 200
 def is_success(status: Column, content_type: Column) -> Column:
     """Status 200 with a JSON content type."""
     return (status == 200) & F.coalesce(
-        F.lower(F.trim(content_type)).startswith("application/json"), F.lit(False))
+        F.lower(content_type).startswith("application/json"), F.lit(False))
 
 
 def attempt_summary(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES,
@@ -99,7 +99,7 @@ def resolved_requests(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRI
 
 def resolve_attempts(responses: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
     """Per requested page: the first counted successful attempt and outcome."""
-    return resolved_requests(responses, max_retries).drop("body")
+    return request_outcomes(attempt_summary(responses, max_retries, keep_body=False))
 
 
 def _page_window(*keys: str) -> Window:
@@ -181,11 +181,10 @@ def attach_products(ranked: DataFrame, resolved: DataFrame) -> DataFrame:
     """Each ranked hit with its product body from the same run.
 
     A body fans out to every query listing the product; a failed or missing
-    fetch leaves it null, and an empty body is flagged.  The hot product's
-    many hits sit on the preserved (left) side, which AQE may split.
+    fetch leaves it null, and an empty body is flagged.  The hits of a hot
+    product are spread over several tasks.
     """
-    bodies = product_bodies(resolved)
-    joined = ranked.join(bodies, ["run_id", "productId"], "left")
+    joined = fanout_join(ranked, product_bodies(resolved), ["run_id", "productId"], "left")
     return joined.select(
         "run_id", "query", "position", "productId",
         F.when(F.col("outcome") == "ok", F.col("body")).alias("body"),

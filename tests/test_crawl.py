@@ -172,3 +172,8 @@ def test_search_and_rank_edge_rules(spark):
     ranked = C.rank_hits(C.assemble_search_pages(C.resolved_requests(df))).collect()
     assert sorted((r.query, r.productId, r.position) for r in ranked) == [
         ("q1", "A", 1), ("q1", "B", 2), ("q1", "C", 3)]
+
+
+def test_outcomes_read_no_more_of_a_body_than_whether_it_is_empty(spark, tiny_dir):
+    summary = C.attempt_summary(read_table(spark, tiny_dir, "crawl_responses"), keep_body=False)
+    assert summary.schema["_first"].dataType.fieldNames() == ["attempt", "response_id", "empty"]

@@ -5,13 +5,17 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import hashlib
 import json
 import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from rankscope.functions.documents import lenient_double
 from rankscope.operators import history as H
+from rankscope.sources.documents import file_manifest
 
 
 def made_history(spark, docs):
@@ -51,6 +55,38 @@ def test_containment_rule_and_second_append(spark):
     assert {"a": 2, "b": None} in docs
 
 
+def test_changed_numbers_are_new_rows(spark):
+    # Made-up documents; each batch row differs from one of them in one small way, or not at all.
+    history = made_history(spark, [
+        ("product_features", json.dumps({"n": 1234567890123, "x": math.log1p(100e9), "s": "5"})),
+        ("product_features", json.dumps({"n": 7, "x": 100_000_000_000.0, "s": "5"}))])
+    batch = spark.createDataFrame([
+        (1234567890123, math.log1p(100e9), "5"), (1234567890124, math.log1p(100e9), "5"),
+        (1234567890123, math.log1p(100e9 + 3), "5"), (1234567890123, math.log1p(100e9), "5.0"),
+        (7, 100e9, "5"), (7, 100e9 + 3, "5")], "n long, x double, s string")
+    marked = H.mark_new_rows(history, batch, "product_features", exclude=())
+    new = {(r.n, r.x, r.s) for r in marked.filter("is_new").collect()}
+    assert new == {(1234567890124, math.log1p(100e9), "5"), (1234567890123, math.log1p(100e9 + 3), "5"),
+                   (1234567890123, math.log1p(100e9), "5.0"), (7, 100e9 + 3, "5")}
+
+
+def test_lenient_numbers(spark):
+    texts = ["12", " -3.5 ", ".5", "1e3", "12f", "5d", "0x1p3", "", None, "word"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    got = [r.v for r in rows.orderBy("i").select(lenient_double(F.col("t")).alias("v")).collect()]
+    assert got == [12.0, -3.5, 0.5, 1000.0, None, None, None, None, None, None]
+
+
+def test_manifest_below_a_hidden_folder(spark, tmp_path):
+    root = tmp_path / ".store" / "_tables"
+    (root / ".cache").mkdir(parents=True)
+    for name in ("a.csv", ".hidden", ".cache/b.csv"):
+        (root / name).write_text(name)
+    found = file_manifest(spark, [str(root)]).collect()
+    assert [(r.path, r.bytes, r.md5) for r in found] == [
+        (str(root / "a.csv"), 5, hashlib.md5(b"a.csv").hexdigest())]
+
+
 def test_run_order_rule(spark):
     history = made_history(spark, [])
     batch = spark.createDataFrame([(1, 7, "p"), (2, 7, "p"), (2, 8, "q"), (2, 8, "q")],
