@@ -1,18 +1,20 @@
 """Quality classifier by co-training.
 
-A document is good if it is labelled high in quality and not toxic. Two logistic models judge
-it from separate views: its words and characters, and its page metadata (source, language,
-length, line layout). In each round, either model labels the unlabelled documents that it is
-surest of, and the other one learns from them too. In the end both are calibrated on labelled
-documents held out from training, and a third small model weighs the two calibrated views.
+A document is good if it is high in quality and free of toxic language. These are two questions
+with little in common, so each has models of its own, and a document's score is the product of
+both chances. For each question, two logistic models judge a document from separate views: its
+words and characters, and its page metadata (source, language, length, line layout). In each
+round, either model labels the unlabelled documents that it is surest of, and the other one
+learns from them too. In the end both are calibrated on labelled documents held out from
+training, and a third small model weighs the two calibrated views.
 
 The models learn from at most `LABELLED` labelled and `UNLABELLED` other documents, drawn by a
 hash of their ids; every document is scored, on its whole text.
 
 Rules for odd input: a null or empty text has no words, and null metadata is a value of its own;
-labels with a null in `quality` are not used, a null in `toxic` means not toxic; without labels
-of both kinds every document scores 1 and is accepted; repeated rows score alike; other columns
-are kept or ignored, whatever their names.
+labels with a null in `quality` are not used, a null in `toxic` means not toxic; a question with
+under `LEAST_LABELS` labels of either kind counts as passed by every document; repeated rows score
+alike; other columns are kept or ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankscope.llm.words import mix, text_chunks, hash_words
+from rankscope.llm.words import hash_words, mix, span_hashes, text_chunks, word_spans
 
 LABELLED = 16_000
 UNLABELLED = 4_000
@@ -34,10 +36,17 @@ ROUNDS = 3
 # Share of the unlabelled documents that a view labels for the other one in each round.
 SURE_SHARE = 0.1
 
-# A feature that fewer training documents have would only be learned by heart.
-LEAST_USES = 8
+# Features must tell good from bad by this chi-square value, about 1 in 2,000 by chance, and occur
+# in several documents. Rare toxic words would drown among all others without this.
+LEAST_CHI_SQUARE = 12.0
+LEAST_USES = 5
 
-WORD_SLOTS = 1 << 18
+LEAST_LABELS = 10
+
+# Inflected words share their beginnings of so many bytes.
+BEGINNINGS = (4, 6, 8)
+
+WORD_SLOTS = 1 << 20
 META_SLOTS = 1 << 12
 SHARES = 16  # levels of a measured share
 
@@ -45,6 +54,7 @@ SHARES = 16  # levels of a measured share
 ACCEPT = 0.4
 
 VIEWS = {"text_slots": WORD_SLOTS, "meta_slots": META_SLOTS}
+QUESTIONS = ("high", "clean")
 
 
 class Slots(NamedTuple):
@@ -54,7 +64,10 @@ class Slots(NamedTuple):
     bounds: np.ndarray
 
 
-def _distinct(owner: np.ndarray, slots: np.ndarray, count: int) -> Slots:
+def _distinct(owner: np.ndarray, slots: np.ndarray, count: int, used: np.ndarray | None = None) -> Slots:
+    if used is not None:
+        kept = used[slots]
+        owner, slots = owner[kept], slots[kept]
     keys = np.unique(owner.astype(np.uint64) << np.uint64(32) | slots.astype(np.uint64))
     return Slots((keys & np.uint64(0xFFFFFFFF)).astype(np.int32),
                  np.searchsorted(keys >> np.uint64(32), np.arange(count + 1)))
@@ -65,9 +78,11 @@ def _levels(kind: int, values: np.ndarray) -> np.ndarray:
     return mix(values.astype(np.int64).astype(np.uint64) + np.uint64(kind << 32))
 
 
-def text_and_meta_slots(batch: pa.RecordBatch) -> Iterator[tuple[int, Slots, Slots]]:
+def text_and_meta_slots(batch: pa.RecordBatch,
+                        used: np.ndarray | None = None) -> Iterator[tuple[int, Slots, Slots]]:
     """Both views of the documents of a batch, chunk by chunk. Words count
-    twice, once as written, with case and punctuation, and once as bare letters and digits."""
+    twice, once as written, with case and punctuation, and once as bare letters and digits; the
+    beginnings of bare words count too. With `used`, only the text slots marked there are given."""
     source = np.array([hash_of(s) for s in batch["source"].to_pylist()], dtype=np.uint64)
     lang = np.array([hash_of(s) for s in batch["lang"].to_pylist()], dtype=np.uint64)
     texts = batch["text"]
@@ -78,26 +93,33 @@ def text_and_meta_slots(batch: pa.RecordBatch) -> Iterator[tuple[int, Slots, Slo
         digit = (data >= 48) & (data <= 57)
         blank = (data <= 32)
         mark = (data < 127) & ~capital & ~digit & ~blank & ~((data >= 97) & (data <= 122))
-        bare = chunk._replace(data=np.where(mark, np.uint8(32), data))
-        words = hash_words(bare.lowered())
-        owner = np.repeat(np.arange(count), np.diff(words.bounds))
+        bare = chunk._replace(data=np.where(mark, np.uint8(32), data)).lowered()
+        starts, ends, bounds = word_spans(bare)
+        hashes = span_hashes(bare)
+        words = hashes(starts, ends)
+        owner = np.repeat(np.arange(count), np.diff(bounds))
+        longer = [ends - starts > size for size in BEGINNINGS]
+        beginnings = [hashes(starts[cut], starts[cut] + size) + np.uint64(size)
+                      for cut, size in zip(longer, BEGINNINGS)]
         size = np.maximum(np.diff(chunk.offsets), 1)
 
         def share(found: np.ndarray) -> np.ndarray:
             sums = np.concatenate([[0], np.cumsum(found)])
             return np.ceil(SHARES * np.diff(sums[chunk.offsets]) / size)
 
-        total = np.maximum(np.diff(words.bounds), 1)
+        total = np.maximum(np.diff(bounds), 1)
         distinct = np.diff(np.searchsorted(
-            np.unique(owner.astype(np.uint64) << np.uint64(40) | (words.hashes >> np.uint64(24)))
+            np.unique(owner.astype(np.uint64) << np.uint64(40) | (words >> np.uint64(24)))
             >> np.uint64(40), np.arange(count + 1)))
         every = np.arange(count)
         shape = [_levels(k, v) for k, v in enumerate((
             share(capital), share(digit), share(mark), np.ceil(SHARES * distinct / total),
             np.log2(total).astype(int) * 100 + np.ceil(SHARES * distinct / total)))]
         marked = hash_words(chunk)
-        text = _distinct(np.concatenate([owner, np.repeat(every, np.diff(marked.bounds)), *[every] * len(shape)]),
-                         np.concatenate([words.hashes, mix(marked.hashes), *shape]) % np.uint64(WORD_SLOTS), count)
+        text = _distinct(
+            np.concatenate([owner, *[owner[cut] for cut in longer],
+                            np.repeat(every, np.diff(marked.bounds)), *[every] * len(shape)]),
+            np.concatenate([words, *beginnings, mix(marked.hashes), *shape]) % np.uint64(WORD_SLOTS), count, used)
         lines = np.concatenate([[0], np.cumsum(data == 10)])
         lines = np.diff(lines[chunk.offsets]) + 1
         part = slice(chunk.first, chunk.first + count)
@@ -115,6 +137,16 @@ def hash_of(text: str | None) -> int:
     return int(mix(np.array([value], dtype=np.uint64))[0])
 
 
+def telling_slots(rows: Slots, good: np.ndarray, slots: int) -> np.ndarray:
+    """Which slots good and bad documents hold unequally often, beyond chance."""
+    uses = np.bincount(rows.values, minlength=slots)
+    in_good = np.bincount(rows.values[np.repeat(good, np.diff(rows.bounds))], minlength=slots)
+    share = good.mean()
+    spread = uses * share * (1 - share) * (1 - uses / len(good))
+    excess = np.maximum(np.abs(in_good - uses * share) - 0.5, 0)
+    return (uses >= LEAST_USES) & (excess ** 2 >= LEAST_CHI_SQUARE * spread) & (excess > 0)
+
+
 class Logistic:
     """Logistic regression on the presence of feature slots, by AdaGrad over small batches."""
 
@@ -130,8 +162,8 @@ class Logistic:
             shrink: float = 1e-4) -> Logistic:
         sums = np.full(len(self.weights), 1e-6, dtype=np.float32)
         bias_sum, order = 1e-6, np.random.default_rng(5)
-        often = np.bincount(rows.values, minlength=len(self.weights))[rows.values] >= LEAST_USES
-        rows = Slots(rows.values[often], np.concatenate([[0], np.cumsum(often)])[rows.bounds])
+        telling = telling_slots(rows, good, len(self.weights))[rows.values]
+        rows = Slots(rows.values[telling], np.concatenate([[0], np.cumsum(telling)])[rows.bounds])
         balance = np.where(good, 0.5 / max(good.mean(), 1e-3), 0.5 / max(1 - good.mean(), 1e-3))
         for _ in range(epochs):
             for part in np.array_split(order.permutation(len(good)), max(1, len(good) // 256)):
@@ -155,6 +187,12 @@ def take(rows: Slots, picked: np.ndarray) -> Slots:
     return Slots(rows.values[index], bounds)
 
 
+def only(rows: Slots, picked: np.ndarray) -> Slots:
+    """The rows marked in `picked`, in their order."""
+    sizes = np.diff(rows.bounds)
+    return Slots(rows.values[np.repeat(picked, sizes)], np.concatenate([[0], np.cumsum(sizes[picked])]))
+
+
 def calibrate(raw: np.ndarray, good: np.ndarray) -> np.ndarray:
     """Slopes and offset that turn raw scores (one column a view) into log-odds."""
     scale = np.maximum(np.abs(raw).mean(axis=0), 1e-6)
@@ -174,7 +212,7 @@ class QualityModel(NamedTuple):
     blend: np.ndarray
 
     def score(self, rows: list[Slots]) -> np.ndarray:
-        """The chance that each document is good."""
+        """The chance that the answer for each document is yes."""
         odds = np.column_stack([v.raw(r) * s[0] + s[1] for v, r, s in zip(self.views, rows, self.scales)])
         return 1 / (1 + np.exp(-np.clip(odds @ self.blend[:-1] + self.blend[-1], -30, 30)))
 
@@ -186,28 +224,29 @@ def co_train(labelled: list[Slots], good: np.ndarray, other: list[Slots]) -> Qua
     included.
     """
     held = np.arange(len(good)) % 5 == 0
-    train, test = np.flatnonzero(~held), np.flatnonzero(held)
     count = len(other[0].bounds) - 1
-    given: list[dict[int, bool]] = [{}, {}]
+    tests = [only(rows, held) for rows in labelled]
+    given = [(np.zeros(count, dtype=bool), np.zeros(count, dtype=bool)) for _ in VIEWS]
     for turn in range(ROUNDS):
         views = []
-        for rows, pool, extra, slots in zip(labelled, other, given, VIEWS.values()):
-            mine, more = take(rows, train), take(pool, np.array(list(extra), dtype=int))
+        for rows, pool, (sure, answers), slots in zip(labelled, other, given, VIEWS.values()):
+            mine, more = only(rows, ~held), only(pool, sure)
             both = Slots(np.concatenate([mine.values, more.values]),
                          np.concatenate([mine.bounds, more.bounds[1:] + mine.bounds[-1]]))
-            views.append(Logistic(slots).fit(
-                both, np.concatenate([good[train], np.array(list(extra.values()), dtype=bool)])))
-        scales = [calibrate(v.raw(take(r, test))[:, None], good[test]) for v, r in zip(views, labelled)]
+            views.append(Logistic(slots).fit(both, np.concatenate([good[~held], answers[sure]])))
+        scales = [calibrate(v.raw(r)[:, None], good[held]) for v, r in zip(views, tests)]
         for k in range(2):
             odds = views[k].raw(other[k]) * scales[k][0] + scales[k][1]
             surest = np.argsort(-np.abs(odds), kind="stable")[:int(SURE_SHARE * count * (turn + 1))]
-            given[1 - k] = {int(i): bool(odds[i] > 0) for i in surest if abs(odds[i]) > 3}
-    odds = np.column_stack([v.raw(take(r, test)) * s[0] + s[1] for v, r, s in zip(views, labelled, scales)])
+            sure = np.zeros(count, dtype=bool)
+            sure[surest] = np.abs(odds[surest]) > 3
+            given[1 - k] = sure, odds > 0
+    odds = np.column_stack([v.raw(r) * s[0] + s[1] for v, r, s in zip(views, tests, scales)])
     whole = [Logistic(slots).fit(rows, good) for rows, slots in zip(labelled, VIEWS.values())]
     mean = [Logistic(slots) for slots in VIEWS.values()]
     for both, first, last in zip(mean, views, whole):
         both.weights, both.bias = (first.weights + last.weights) / 2, (first.bias + last.bias) / 2
-    return QualityModel(mean, scales, calibrate(odds, good[test]))
+    return QualityModel(mean, scales, calibrate(odds, good[held]))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,37 +254,38 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, *views in text_and_meta_slots(batch):
             count = len(views[0].bounds) - 1
             yield pa.RecordBatch.from_arrays(
-                [batch["good"].slice(first, count), *[pa.ListArray.from_arrays(
+                [*[batch[q].slice(first, count) for q in QUESTIONS], *[pa.ListArray.from_arrays(
                     pa.array(v.bounds, pa.int32()), pa.array(v.values)) for v in views]],
-                ["good", *VIEWS])
+                [*QUESTIONS, *VIEWS])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Learn from a bounded sample; None if the labels don't hold both kinds."""
+def fit_quality(docs: DataFrame, labels: DataFrame) -> list[QualityModel]:
+    """Learn from a bounded sample: one model for each question with labels of both kinds."""
     marks = labels.filter("quality is not null").select(
-        "doc_id", (F.col("quality").eqNullSafe(1) & ~F.col("toxic").eqNullSafe(1)).alias("good"))
+        "doc_id", F.col("quality").eqNullSafe(1).alias("high"), (~F.col("toxic").eqNullSafe(1)).alias("clean"))
     by_chance = F.xxhash64(F.lit(9), "doc_id"), F.col("doc_id")
     drawn = marks.orderBy(*by_chance).limit(LABELLED)
+    unknown = F.lit(None).cast("boolean")
     rest = (docs.select("doc_id").join(marks.select("doc_id"), "doc_id", "left_anti")
-            .orderBy(*by_chance).limit(UNLABELLED).withColumn("good", F.lit(None).cast("boolean")))
+            .orderBy(*by_chance).limit(UNLABELLED).select("doc_id", unknown.alias("high"), unknown.alias("clean")))
     sample = (docs.select("doc_id", "text", "source", "lang")
               .join(F.broadcast(drawn.union(rest)), "doc_id").drop("doc_id")
-              .mapInArrow(_features, "good boolean, text_slots array<int>, meta_slots array<int>")).toArrow()
-    sample = sample.combine_chunks()
-    known = sample["good"].is_valid().to_numpy(zero_copy_only=False)
-
-    def view(rows: np.ndarray) -> list[Slots]:
-        found = []
-        for name in VIEWS:
-            lists = sample[name].combine_chunks()
-            lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-            found.append(take(Slots(lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)), rows))
-        return found
-
-    good = sample["good"].to_numpy()[known].astype(bool) if len(sample) else np.zeros(0, bool)
-    if min(good.sum(), (~good).sum()) < 10:
-        return None
-    return co_train(view(np.flatnonzero(known)), good, view(np.flatnonzero(~known)))
+              .mapInArrow(_features, "high boolean, clean boolean, text_slots array<int>, "
+                                     "meta_slots array<int>")).toArrow()
+    if not len(sample):
+        return []
+    views = []
+    for name in VIEWS:
+        lists = pa.concat_arrays(sample[name].chunks)
+        views.append(Slots(lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)))
+    known = sample["high"].is_valid().to_numpy()
+    labelled, other = [only(v, known) for v in views], [only(v, ~known) for v in views]
+    models = []
+    for question in QUESTIONS:
+        answers = sample[question].to_numpy()[known].astype(bool)
+        if min(answers.sum(), (~answers).sum()) >= LEAST_LABELS:
+            models.append(co_train(labelled, answers, other))
+    return models
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -256,15 +296,19 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def with_scores(docs: DataFrame, labels: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     """`doc_id`, the given other columns and `score`."""
-    model = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+    models = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
     carried = list(dict.fromkeys(["doc_id", *columns]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = np.zeros(WORD_SLOTS, dtype=bool)
+        for model in models.value:
+            used |= model.views[0].weights != 0
         for batch in batches:
             scores = np.ones(len(batch))
-            if model.value is not None:
-                for first, *views in text_and_meta_slots(batch):
-                    scores[first:first + len(views[0].bounds) - 1] = model.value.score(views)
+            if models.value:
+                for first, *views in text_and_meta_slots(batch, used):
+                    for model in models.value:
+                        scores[first:first + len(views[0].bounds) - 1] *= model.score(views)
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in carried], pa.array(scores)],
                                              [*carried, "score"])
 

@@ -11,7 +11,7 @@ with a chance of about 1 in 10^19.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -99,14 +99,19 @@ def word_spans(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, chunk.offsets)
 
 
-def hash_words(chunk: TextChunk) -> Words:
-    """Hash every word of a chunk."""
-    starts, ends, bounds = word_spans(chunk)
+def span_hashes(chunk: TextChunk) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes spans of a chunk, given their first bytes and ends."""
     size = len(chunk.data)
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[chunk.data] * _powers_of(_BASE, size), out=sums[1:])
     inverse = _powers_of(pow(_BASE, -1, 1 << 64), size + 1)
-    return Words(mix((sums[ends] - sums[starts]) * inverse[starts]), bounds)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def hash_words(chunk: TextChunk) -> Words:
+    """Hash every word of a chunk."""
+    starts, ends, bounds = word_spans(chunk)
+    return Words(span_hashes(chunk)(starts, ends), bounds)
 
 
 class ShingleSets(NamedTuple):
