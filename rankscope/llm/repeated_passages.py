@@ -6,8 +6,16 @@ are as long as a chance of `RECALL` allows for two passages at the limit to meet
 that meet are compared on their full sets, and links form groups. The first passage of a group
 stays (smallest `doc_id`, then place in the text); all others are to be removed.
 
+A passage may also hide inside longer lines that differ around it. So runs of `LEAST_WORDS` words
+are compared too, from words chosen by their own hashes: every `ANCHOR_SPAN` words have at least
+one, and it is the same one wherever they stand. Equal words in two documents, within a line each
+and at least `LEAST_WORDS + ANCHOR_SPAN + 1` long, therefore share a run. Outside the lines that
+go anyway, overlapping runs found in an earlier document are joined and reported as one passage.
+The document named as keeping it may lose words of it to a still earlier one, where they stay.
+
 Rules for odd input: null and blank texts have no passages; a null `doc_id` comes first; in
-repeated rows, all but one copy of a passage are reported; an empty table gives an empty result;
+repeated rows, all but one copy of a passage are reported; inside lines, rows with the same
+`doc_id`, or none, count as one document; an empty table gives an empty result;
 other columns are ignored.
 """
 
@@ -17,16 +25,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankscope.llm.linking import (band_keys, candidate_clusters, digests, fixed_binary, linked_groups,
                                    minima, set_column)
 from rankscope.llm.near_copies import BROADCAST_IDS, WIDTH
 from rankscope.llm.tables import stored
-from rankscope.llm.words import ShingleSets, TextChunk, Words, hash_words, shingle_sets, text_chunks
+from rankscope.llm.words import (ShingleSets, TextChunk, Words, hash_words, mix, shingle_sets, text_chunks,
+                                 word_spans)
 
 LEAST_WORDS = 25
+ANCHOR_SPAN = 16
 HASHES = 48
 RECALL = 0.995
 
@@ -49,8 +59,66 @@ def passages(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, Shin
     return text, cuts[long], cuts[long + 1], shingle_sets(words, WIDTH)
 
 
+def anchored_runs(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of `LEAST_WORDS` words within lines: text, first byte of the line, first byte and end of
+    the run, and two hashes of each."""
+    cuts = np.union1d(chunk.offsets, np.flatnonzero(chunk.data == 10) + 1)
+    starts, ends, bounds = word_spans(chunk._replace(offsets=cuts))
+    words = hash_words(chunk).hashes
+    line = np.repeat(np.arange(len(cuts) - 1), np.diff(bounds))
+    if len(words) < max(ANCHOR_SPAN + 1, LEAST_WORDS):
+        first = np.zeros(0, dtype=np.int64)
+    else:
+        pairs = mix(words[:-1] + words[1:] * np.uint64(3))
+        spans = np.lib.stride_tricks.sliding_window_view(pairs, ANCHOR_SPAN)
+        inside = np.flatnonzero(line[:len(spans)] == line[ANCHOR_SPAN:])
+        first = np.unique(inside + spans[inside].argmin(axis=1))
+        first = first[first + LEAST_WORDS <= len(words)]
+        first = first[line[first] == line[first + LEAST_WORDS - 1]]
+    keys = np.zeros((len(first), 2), dtype=np.uint64)
+    for k in range(LEAST_WORDS):
+        keys = mix(keys + words[first + k][:, None] * np.array([1, 0x9E3779B97F4A7C15], dtype=np.uint64))
+    text = np.searchsorted(chunk.offsets, starts[first], side="right") - 1
+    return text, cuts[line[first]], starts[first], ends[first + LEAST_WORDS - 1], keys.view(np.int64)
+
+
+def repeats_inside_lines(texts: DataFrame, removed: DataFrame) -> DataFrame:
+    """Passages that an earlier document has too, outside the lines of `removed`."""
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch["text"]):
+                text, line, begin, end, keys = anchored_runs(chunk)
+                chars = np.concatenate([[0], np.cumsum((chunk.data & 0xC0) != 0x80)])
+                before = chars[chunk.offsets[text]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(text + chunk.first)),
+                     *[pa.array(chars[place] - before) for place in (line, begin, end)],
+                     pa.array(keys[:, 0]), pa.array(keys[:, 1])],
+                    ["doc_id", "line", "begin", "end", "key", "key2"])
+
+    runs = stored(texts.mapInArrow(
+        cut, f"doc_id {id_type}, line long, begin long, end long, key long, key2 long"), "word_runs")
+    first = (runs.groupBy("key", "key2")
+             .agg(F.min(F.struct("doc_id", "begin")).alias("keep"), F.count(F.lit(1)).alias("times"))
+             .filter("times > 1").drop("times"))
+    gone = removed.select(F.col("doc_id").alias("gone_id"), F.col("begin").alias("gone_line")).distinct()
+    again = (runs.join(first, ["key", "key2"]).filter("not doc_id <=> keep.doc_id")
+             .join(gone, F.expr("doc_id <=> gone_id and line = gone_line"), "left_anti"))
+    in_line = Window.partitionBy("doc_id", "line").orderBy("begin", "end")
+    earlier = F.max("end").over(in_line.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("begin") < earlier, 0).otherwise(1)
+    return (again.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_line))
+            .groupBy("doc_id", "line", "passage")
+            .agg(F.min("begin").alias("begin"), F.max("end").alias("end"),
+                 F.min(F.struct("begin", "keep")).alias("first"))
+            .select("doc_id", "begin", (F.col("end") - F.col("begin")).alias("length"),
+                    F.col("first.keep.doc_id").alias("keep_id"), F.col("first.keep.begin").alias("keep_begin")))
+
+
 def find_repeats(docs: DataFrame, percent: int) -> DataFrame:
-    """One row per passage to remove: `doc_id`, `begin` and `length` in characters (its line
+    """One row per passage to remove: `doc_id`, `begin` and `length` in characters (a whole line's
     break included), and `keep_id` and `keep_begin` of the passage that stays in its place."""
     rows = band_rows(HASHES, percent / 100, RECALL)
     texts = docs.select("doc_id", "text")
@@ -103,4 +171,5 @@ def find_repeats(docs: DataFrame, percent: int) -> DataFrame:
              .filter("copies > 1").withColumn("copy", F.explode(F.expr("sequence(2L, copies)"))))
     columns = ["doc_id", "begin", "length", F.col("keep.doc_id").alias("keep_id"),
                F.col("keep.begin").alias("keep_begin")]
-    return others.select(*columns).union(again.select(*columns))
+    lines = stored(others.select(*columns).union(again.select(*columns)), "repeated_lines")
+    return lines.union(repeats_inside_lines(texts, lines))

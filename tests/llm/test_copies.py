@@ -118,3 +118,20 @@ def test_mix_meets_targets(spark):
     assert mixed.columns == docs.columns
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(r.taken for r in got)
     assert mix_report(docs.limit(0), [1.0], 1.5, 2).collect() == []
+
+
+def test_passages_inside_longer_lines(spark):
+    draw = random.Random(8)
+
+    def prose(count):
+        return " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(count))
+
+    shared = [prose(50) for _ in range(20)]
+    texts = [f"é {prose(90)} {p} {prose(90)}" for p in shared for _ in range(3)] + [prose(200), "a " * 300, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_repeats(docs, 80).collect()
+    assert sorted(r.doc_id for r in found) == [i for i in range(60) if i % 3]
+    for r in found:
+        passage = texts[r.doc_id][r.begin:r.begin + r.length]
+        assert r.doc_id // 3 * 3 <= r.keep_id < r.doc_id and passage in shared[r.doc_id // 3]
+        assert texts[r.keep_id][r.keep_begin:].startswith(passage) and len(passage.split()) >= 25
