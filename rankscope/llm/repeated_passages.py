@@ -12,6 +12,7 @@ one, and it is the same one wherever they stand. Equal words in two documents, w
 and at least `LEAST_WORDS + ANCHOR_SPAN + 1` long, therefore share a run. Outside the lines that
 go anyway, overlapping runs found in an earlier document are joined and reported as one passage.
 The document named as keeping it may lose words of it to a still earlier one, where they stay.
+If that document's line goes as a near copy, only the near copy's wording stays.
 
 Rules for odd input: null and blank texts have no passages; a null `doc_id` comes first; in
 repeated rows, all but one copy of a passage are reported; inside lines, rows with the same
