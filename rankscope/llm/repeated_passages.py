@@ -6,10 +6,10 @@ are as long as a chance of `RECALL` allows for two passages at the limit to meet
 that meet are compared on their full sets, and links form groups. The first passage of a group
 stays (smallest `doc_id`, then place in the text); all others are to be removed.
 
-A passage may also hide inside longer lines that differ around it. So runs of `LEAST_WORDS` words
-are compared too, from words chosen by their own hashes: every `ANCHOR_SPAN` words have at least
-one, and it is the same one wherever they stand. Equal words in two documents, within a line each
-and at least `LEAST_WORDS + ANCHOR_SPAN + 1` long, therefore share a run. Outside the lines that
+A passage may also hide inside longer lines that differ around it, or go over several lines, however
+short. So runs of `LEAST_WORDS` words are compared too, whatever line breaks they hold, from words chosen by their own hashes: every `ANCHOR_SPAN` words have at least
+one, and it is the same one wherever they stand. Equal words in two documents,
+at least `LEAST_WORDS + ANCHOR_SPAN + 1` long, therefore share a run. Outside the lines that
 go anyway, overlapping runs found in an earlier document are joined and reported as one passage.
 The document named as keeping it may lose words of it to a still earlier one, where they stay.
 If that document's line goes as a near copy, only the near copy's wording stays.
@@ -61,29 +61,31 @@ def passages(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, Shin
 
 
 def anchored_runs(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of `LEAST_WORDS` words within lines: text, first byte of the line, first byte and end of
-    the run, and two hashes of each."""
+    """Runs of `LEAST_WORDS` words within texts: text, first byte of the line that holds the whole run
+    (the text's end if none does), first byte and end of the run, and two hashes of each."""
     cuts = np.union1d(chunk.offsets, np.flatnonzero(chunk.data == 10) + 1)
     starts, ends, bounds = word_spans(chunk._replace(offsets=cuts))
     words = hash_words(chunk).hashes
     line = np.repeat(np.arange(len(cuts) - 1), np.diff(bounds))
+    owner = np.searchsorted(chunk.offsets, starts, side="right") - 1
     if len(words) < max(ANCHOR_SPAN + 1, LEAST_WORDS):
         first = np.zeros(0, dtype=np.int64)
     else:
         pairs = mix(words[:-1] + words[1:] * np.uint64(3))
         spans = np.lib.stride_tricks.sliding_window_view(pairs, ANCHOR_SPAN)
-        inside = np.flatnonzero(line[:len(spans)] == line[ANCHOR_SPAN:])
+        inside = np.flatnonzero(owner[:len(spans)] == owner[ANCHOR_SPAN:])
         first = np.unique(inside + spans[inside].argmin(axis=1))
         first = first[first + LEAST_WORDS <= len(words)]
-        first = first[line[first] == line[first + LEAST_WORDS - 1]]
+        first = first[owner[first] == owner[first + LEAST_WORDS - 1]]
     keys = np.zeros((len(first), 2), dtype=np.uint64)
     for k in range(LEAST_WORDS):
         keys = mix(keys + words[first + k][:, None] * np.array([1, 0x9E3779B97F4A7C15], dtype=np.uint64))
-    text = np.searchsorted(chunk.offsets, starts[first], side="right") - 1
-    return text, cuts[line[first]], starts[first], ends[first + LEAST_WORDS - 1], keys.view(np.int64)
+    text, last = owner[first], first + LEAST_WORDS - 1
+    whole = np.where(line[first] == line[last], cuts[line[first]], chunk.offsets[text + 1])
+    return text, whole, starts[first], ends[last], keys.view(np.int64)
 
 
-def repeats_inside_lines(texts: DataFrame, removed: DataFrame) -> DataFrame:
+def repeats_of_words(texts: DataFrame, removed: DataFrame) -> DataFrame:
     """Passages that an earlier document has too, outside the lines of `removed`."""
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
@@ -107,11 +109,11 @@ def repeats_inside_lines(texts: DataFrame, removed: DataFrame) -> DataFrame:
     gone = removed.select(F.col("doc_id").alias("gone_id"), F.col("begin").alias("gone_line")).distinct()
     again = (runs.join(first, ["key", "key2"]).filter("not doc_id <=> keep.doc_id")
              .join(gone, F.expr("doc_id <=> gone_id and line = gone_line"), "left_anti"))
-    in_line = Window.partitionBy("doc_id", "line").orderBy("begin", "end")
-    earlier = F.max("end").over(in_line.rowsBetween(Window.unboundedPreceding, -1))
+    in_text = Window.partitionBy("doc_id").orderBy("begin", "end")
+    earlier = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("begin") < earlier, 0).otherwise(1)
-    return (again.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_line))
-            .groupBy("doc_id", "line", "passage")
+    return (again.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(in_text))
+            .groupBy("doc_id", "passage")
             .agg(F.min("begin").alias("begin"), F.max("end").alias("end"),
                  F.min(F.struct("begin", "keep")).alias("first"))
             .select("doc_id", "begin", (F.col("end") - F.col("begin")).alias("length"),
@@ -173,4 +175,4 @@ def find_repeats(docs: DataFrame, percent: int) -> DataFrame:
     columns = ["doc_id", "begin", "length", F.col("keep.doc_id").alias("keep_id"),
                F.col("keep.begin").alias("keep_begin")]
     lines = stored(others.select(*columns).union(again.select(*columns)), "repeated_lines")
-    return lines.union(repeats_inside_lines(texts, lines))
+    return lines.union(repeats_of_words(texts, lines))

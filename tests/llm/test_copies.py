@@ -135,3 +135,14 @@ def test_passages_inside_longer_lines(spark):
         passage = texts[r.doc_id][r.begin:r.begin + r.length]
         assert r.doc_id // 3 * 3 <= r.keep_id < r.doc_id and passage in shared[r.doc_id // 3]
         assert texts[r.keep_id][r.keep_begin:].startswith(passage) and len(passage.split()) >= 25
+
+
+def test_passages_over_short_lines(spark):
+    draw = random.Random(5)
+    shared = "\n".join(" ".join(sentence(draw, 12)) for _ in range(12))
+    texts = [f"{' '.join(sentence(draw, 9))}\n{shared}\n{' '.join(sentence(draw, 9))}" for _ in range(2)]
+    found = find_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 80).collect()
+    assert [(r.doc_id, r.keep_id) for r in found] == [(1, 0)]
+    passage = texts[1][found[0].begin:found[0].begin + found[0].length]
+    assert passage in shared and passage.count("\n") >= 7
+    assert texts[0][found[0].keep_begin:].startswith(passage)
