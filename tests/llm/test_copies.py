@@ -146,3 +146,23 @@ def test_passages_over_short_lines(spark):
     passage = texts[1][found[0].begin:found[0].begin + found[0].length]
     assert passage in shared and passage.count("\n") >= 7
     assert texts[0][found[0].keep_begin:].startswith(passage)
+
+
+def test_passages_are_reported_to_their_ends(spark):
+    draw = random.Random(7)
+    shared = [" ".join(sentence(draw, 25 + k)) for k in range(30)]
+    texts = [f"{' '.join(sentence(draw, 40))} {p} {' '.join(sentence(draw, 40))}" for p in shared for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.begin, r.length, r.keep_id, r.keep_begin) for r in find_repeats(docs, 80).collect()}
+    assert found == {(i, texts[i].index(p), len(p), i - 1, texts[i - 1].index(p))
+                     for i, p in zip(range(1, 60, 2), shared)}
+
+
+def test_passages_beside_a_repeated_line(spark):
+    draw = random.Random(9)
+    line, rest = " ".join(sentence(draw, 40)), " ".join(sentence(draw, 8))
+    texts = [f"{' '.join(sentence(draw, 5))}\n{line}\n{rest}" for _ in range(2)]
+    found = find_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 80).collect()
+    assert {(r.doc_id, r.begin, r.length, r.keep_id, r.keep_begin) for r in found} == {
+        (1, texts[1].index(line), len(line) + 1, 0, texts[0].index(line)),
+        (1, texts[1].index(rest), len(rest), 0, texts[0].index(rest))}
