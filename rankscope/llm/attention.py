@@ -1,9 +1,9 @@
 """A small causal self-attention model in numpy, over sequences of subword ids.
 
 One attention layer and one feed-forward layer, each with a residual connection, predict the
-next id from those before it in a window of `WINDOW` ids. Windows overlap by half. The first one
-of a text scores all its ids, each later one its second half, so every id is scored once and,
-past the first, from at least half a window of context.
+next id from those before it in a window of `WINDOW` ids. For scoring, windows overlap by half.
+The first one of a text scores all its ids, each later one its second half, so every id is scored
+once and, past the first, from at least half a window of context.
 """
 
 from __future__ import annotations
@@ -156,16 +156,17 @@ def train(w: Weights, windows: np.ndarray, least_steps: int, rate: float, seed:
     return w
 
 
-def cut_windows(ids: np.ndarray, bounds: np.ndarray, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over the texts ids[bounds[i]:bounds[i + 1]].
+def cut_windows(ids: np.ndarray, bounds: np.ndarray, begin: int,
+                step: int = STEP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over the texts ids[bounds[i]:bounds[i + 1]], one every `step` ids.
 
     Returns the windows (the id before each place first, `begin` at the start of a text, -1
     past the end), the text of each one, and whether it is the text's first.
     """
     sizes = np.diff(bounds)
-    counts = np.where(sizes > 0, 1 + np.maximum(-(-(sizes - WINDOW) // STEP), 0), 0)
+    counts = np.where(sizes > 0, 1 + np.maximum(-(-(sizes - WINDOW) // step), 0), 0)
     text = np.repeat(np.arange(len(sizes)), counts)
-    start = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * STEP
+    start = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * step
     place = start[:, None] + np.arange(-1, WINDOW)
     inside = place < sizes[text][:, None]
     found = ids[np.where(inside, bounds[text][:, None] + place, 0)].astype(np.int64)
