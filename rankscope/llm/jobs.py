@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankscope.llm.exact_copies import copy_report
 from rankscope.llm.mixing import mix_report
@@ -19,7 +20,9 @@ from rankscope.llm.repeated_passages import find_repeats
 from rankscope.llm.scoring import score_documents
 from rankscope.llm.search import top_matches
 from rankscope.llm.tables import documents
+from rankscope.llm.toxicity import score_toxicity
 from rankscope.llm.url_rules import SITE_RULES, WORD_RULES, judge_urls
+from rankscope.llm.whitening import whitened_components
 from rankscope.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -87,3 +90,15 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which one of its exact copies stays."""
     return copy_report(documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return whitened_components(read_table(spark, data_dir, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity learned from four fifths of the labels; `held_out` marks the other documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
+    return score_toxicity(documents(spark, data_dir), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
