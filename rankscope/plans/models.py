@@ -1,54 +1,65 @@
-"""Jobs that fit, score and explain the global product-feature model.
+"""Jobs that fit, score and explain position models.
 
-The fitted model is saved under the shared folder; within one process it is
-kept per (input folder, settings), so the jobs that read the same model
-(fit report, stopping curve, predictions, importances, SHAP) fit it once.
+Fitted models are stored under the shared folder.  Jobs that read the global model (predictions,
+importances, SHAP values) load the one stored for exactly their rows, or fit it first.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankscope.models import position as M
-from rankscope.models.trees import BoostingParams, score, shap_long, split_counts
+from rankscope.models.boosting import BoostingParams
+from rankscope.models.presets import (REVIEW_TEXT, fit_and_explain, history_tables, run_study, shap_sample,
+                                      text_table)
+from rankscope.models.trees import score, shap_long, split_counts
+from rankscope.models.tuning import tune, tune_groups
+from rankscope.operators.features import eligible_groups, training_rows
 from rankscope.operators.products import product_features
-from rankscope.session import new_output_dir
+from rankscope.operators.reviews import review_texts
+from rankscope.session import new_output_dir, shared_dir
 from rankscope.sources.tables import read_table
 
-GLOBAL_PARAMS = BoostingParams(trees=300, learning_rate=0.05, max_depth=5, min_leaf_rows=10)
+LOG = logging.getLogger("rankscope.models")
+
+GLOBAL_PARAMS = BoostingParams()
+
+# Groups of a few rows can only split if leaves may be small.
+QUERY_PARAMS = BoostingParams(min_leaf_rows=3)
+
+FOLDS = 5
 
-_FITTED: dict[tuple, tuple[M.TrainingTable, M.FittedModel | None]] = {}
+
+def _product_rows(spark: SparkSession, data_dir: str, table: str = "product_records") -> DataFrame:
+    rows = product_features(read_table(spark, data_dir, table))
+    return rows.filter(F.col("position").isNotNull())
 
 
-def global_model(spark: SparkSession, data_dir: str,
-                 params: BoostingParams = GLOBAL_PARAMS) -> tuple[M.TrainingTable, M.FittedModel | None]:
-    """The global product-feature model of the snapshot rows in ``data_dir``."""
-    key = (spark.sparkContext.applicationId, data_dir, params)
-    if key not in _FITTED:
-        rows = product_features(read_table(spark, data_dir, "product_records"))
-        table = M.product_training_table(rows)
-        out = new_output_dir(spark, "models/product_features")
-        _FITTED[key] = (table, M.fit_position_model(spark, table, params, out, "product_features"))
-    return _FITTED[key]
+def global_model(spark: SparkSession, data_dir: str) -> tuple[M.TrainingTable, M.FittedModel | None]:
+    """The stored global product-feature model of the snapshot rows in ``data_dir``."""
+    table = M.product_training_table(_product_rows(spark, data_dir))
+    return table, M.fitted_once(spark, table, GLOBAL_PARAMS, f"{shared_dir(spark)}/rankscope/position_models")
 
 
 def fit_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row describing the fitted global model."""
-    table, fitted = global_model(spark, data_dir)
+    table = M.product_training_table(_product_rows(spark, data_dir))
+    fitted = M.fit_position_model(spark, table, GLOBAL_PARAMS, new_output_dir(spark, "models/product_features"))
     row = ("product_features", 0, 0, 0, len(table.features), None) if fitted is None else (
-        fitted.name, fitted.train_rows, fitted.validation_rows, len(fitted.ensemble.trees),
-        len(fitted.ensemble.features), fitted.rmse)
+        "product_features", fitted.train_rows, fitted.validation_rows, len(fitted.ensemble.trees),
+        len(table.features), fitted.rmse)
     return spark.createDataFrame(
         [row], "model string, train_rows long, validation_rows long, trees int, features int, rmse double")
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE per boosting iteration and the best iteration."""
-    _, fitted = global_model(spark, data_dir)
-    curve = [] if fitted is None else fitted.curve
-    best = None if fitted is None else fitted.best_iteration
-    rows = [(i, float(v), i == best) for i, v in enumerate(curve, start=1)]
+    fitted = global_model(spark, data_dir)[1]
+    rows = [] if fitted is None else [(i, float(v), i == len(fitted.ensemble.trees))
+                                      for i, v in enumerate(fitted.curve, start=1)]
     return spark.createDataFrame(rows, "iteration int, rmse double, best boolean")
 
 
@@ -67,7 +78,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     if fitted is None:
         return spark.createDataFrame([(n, 0, 0.0) for n in table.features],
                                      "feature string, importance long, importance_percent double")
-    return split_counts(fitted.nodes, table.features).drop("_idx")
+    return split_counts(fitted.models, table.features).drop("_idx")
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,81 +91,51 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap_long(table.rows, fitted.ensemble, ["run_id", "query", "position"])
 
 
-STUDY_PARAMS = BoostingParams(trees=80, learning_rate=0.1, max_depth=5, min_leaf_rows=10)
-
-
 def history_to_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and explain the four global models on the stored history; store
     models, importances and summaries; return importance rows with RMSE."""
-    from rankscope.models.presets import history_tables, run_study
+    history = read_table(spark, data_dir, "feature_history")
+    return run_study(spark, history_tables(history), GLOBAL_PARAMS, new_output_dir(spark, "study")).drop("query", "samples")
 
+
+def history_to_query_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each search query by itself: one model per query and kind of feature rows."""
     history = read_table(spark, data_dir, "feature_history")
-    out = new_output_dir(spark, "study")
-    return run_study(spark, history_tables(history), STUDY_PARAMS, out)
+    return run_study(spark, history_tables(history, per_query=True), QUERY_PARAMS, new_output_dir(spark, "query_studies"))
 
 
 def explain_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term importance and SHAP impact of the review-text model, explained
     on a seeded sample of at most 4,000 training rows."""
-    from rankscope.models.presets import REVIEW_TEXT, explain, shap_sample, text_table
-    from rankscope.operators.features import training_rows
-    from rankscope.operators.reviews import review_texts
-
     texts = review_texts(read_table(spark, data_dir, "review_records"))
-    rows = training_rows(texts).withColumnRenamed("text", "_t").select(
-        "run_id", "query", "position", "review_seq", F.lit("").alias("title"),
-        F.col("_t").alias("reviewText"))
     keys = ["run_id", "query", "position", "review_seq"]
+    rows = training_rows(texts).select(*keys, F.lit("").alias("title"), F.col("text").alias("reviewText"))
     table = text_table(rows, keys, REVIEW_TEXT)
-    schema = ("feature string, importance long, importance_percent double, mean_shap double, "
-              "mean_abs_shap double, impact_shap string")
-    if table is None:
-        return spark.createDataFrame([], schema)
-    fitted = M.fit_position_model(spark, table, STUDY_PARAMS,
-                                  new_output_dir(spark, "models/review_texts"), "review_texts")
-    if fitted is None:
-        return spark.createDataFrame([(t, 0, 0.0, 0.0, 0.0, "neutral") for t in table.features], schema)
-    return explain(fitted, table, shap_sample(table)).drop("_idx")
-
-
-def _product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = product_features(read_table(spark, data_dir, "product_records"))
-    return rows.filter(F.col("position").isNotNull())
+    return fit_and_explain(table, GLOBAL_PARAMS, new_output_dir(spark, "models/review_texts"),
+                           shap_sample(table, keys)).drop("group", "samples", "rmse")
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty seeded trials over the search space on the global product
-    table, and a refit of the chosen settings; one row per trial."""
-    from rankscope.models.tuning import tune
-
+    table; the best one's model is stored; one row per trial."""
     table = M.product_training_table(_product_rows(spark, data_dir))
     return tune(spark, table, new_output_dir(spark, "models/tuned"))
 
 
 def fit_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tuned model per query with at least 10 rows (query not an input);
-    samples and validation RMSE on the position scale per query.
-
-    The list of eligible queries is collected: it is bounded by the search
-    term list, not by the data."""
-    from rankscope.models.tuning import group_rmse
-    from rankscope.operators.features import eligible_groups
-
+    samples and validation RMSE on the position scale per query."""
     rows = _product_rows(spark, data_dir)
-    groups = eligible_groups(rows, "query", 10).orderBy("query").collect()
-    table = M.product_training_table(rows, with_query=False)
-    results = dict(group_rmse(spark, table, "query", [g["query"] for g in groups],
-                              new_output_dir(spark, "models/per_query")))
-    return spark.createDataFrame([(g["query"], g["samples"], results.get(g["query"]))
-                                  for g in groups], "query string, samples long, rmse double")
+    groups = eligible_groups(rows, "query", 10).select(F.col("query").alias("_query"))
+    kept = rows.join(groups, F.col("query").eqNullSafe(F.col("_query")), "left_semi")
+    table = M.product_training_table(kept, with_query=False)
+    return tune_groups(spark, table, "query", new_output_dir(spark, "models/per_query"))
 
 
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the global model fitted on the first run of each 2^40
     run_id block, then add trees with the remaining rows (same settings,
     no tuning); RMSE before and after on the new rows' validation share."""
-    from rankscope.models.tuning import continue_fit, position_rmse
-
     table = M.product_training_table(_product_rows(spark, data_dir))
     runs = table.rows.select("run_id").distinct()
     first = runs.groupBy(F.shiftright("run_id", 40).alias("_block")).agg(
@@ -164,13 +145,52 @@ def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
     new = M.TrainingTable(table.rows.join(first, "run_id", "left_anti"), table.features,
                           table.keys, table.artifacts)
     out = new_output_dir(spark, "models/continued")
-    fitted = M.fit_position_model(spark, start, GLOBAL_PARAMS, f"{out}/start", "start")
     schema = "trees_before int, trees_after int, rmse_before double, rmse_after double"
-    if fitted is None:
+    if M.fit_position_model(spark, start, GLOBAL_PARAMS, f"{out}/start") is None:
         return spark.createDataFrame([], schema)
-    base = fitted.ensemble
-    continued = continue_fit(spark, base, GLOBAL_PARAMS, new, f"{out}/added")
+    base = M.read_position_model(spark, f"{out}/start").ensemble
+    continued = M.continue_fit(spark, base, GLOBAL_PARAMS, new, out)
     holdout = new.rows.filter(F.col("split") == "validation")
     return spark.createDataFrame(
-        [(len(base.trees), len(continued.trees), position_rmse(holdout, base),
-          position_rmse(holdout, continued))], schema)
+        [(len(base.trees), len(continued.trees), M.position_rmse(holdout, base),
+          M.position_rmse(holdout, continued))], schema)
+
+
+def _report_errors(spark: SparkSession, scored: DataFrame, part: str, name: str) -> DataFrame:
+    """Write predictions and log each part's RMSE next to that of the mean."""
+    path = new_output_dir(spark, name)
+    scored.write.parquet(path)
+    written = spark.read.parquet(path)
+    errors = [F.sqrt(F.avg(F.pow(F.col(c) - F.col("position"), 2))).alias(c) for c in ("predicted", "baseline")]
+    for row in written.groupBy(part).agg(*errors).orderBy(part).collect():
+        LOG.info("%s %s %s: RMSE %s, of the mean %s", name, part, row[part], row["predicted"], row["baseline"])
+    return written
+
+
+def cross_validate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for products that the model has never seen: each product
+    lies in one of five folds, and its model learns from the other four."""
+    rows = _product_rows(spark, data_dir)
+    # Folds are dealt in turn over the products in the order of a hash.
+    products = rows.select("productId").distinct()
+    folds = M.dealt_folds(products, "productId", FOLDS)
+    rows = rows.join(folds, rows["productId"].eqNullSafe(folds["_productId"])).drop("_productId")
+    others = F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda f: f != F.col("_own"))
+    train = rows.withColumnRenamed("fold", "_own").withColumn("fold", F.explode(others)).drop("_own")
+    scored = M.predicted_apart(train, rows, "fold", GLOBAL_PARAMS, new_output_dir(spark, "models/cross_validated"))
+    return _report_errors(spark, scored.select("run_id", "query", "position", "productId", "fold", "predicted", "baseline"),
+                          "fold", "cross_validation")
+
+
+def backtest_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for each quarter's rows by a model that learnt from the
+    quarters before it."""
+    records = read_table(spark, data_dir, "listing_runs")
+    starts = records.groupBy("run_id").agg(F.to_date(F.date_trunc("quarter", F.min("fetched_at"))).alias("quarter"))
+    rows = _product_rows(spark, data_dir, "listing_runs").join(starts, "run_id")
+    quarters = starts.select(F.col("quarter").alias("later")).distinct()
+    train = rows.join(F.broadcast(quarters), F.col("quarter") < F.col("later")).drop("quarter") \
+        .withColumnRenamed("later", "quarter")
+    scored = M.predicted_apart(train, rows, "quarter", GLOBAL_PARAMS, new_output_dir(spark, "models/backtest"))
+    return _report_errors(spark, scored.select("run_id", "query", "position", "productId", "quarter", "predicted", "baseline"),
+                          "quarter", "backtest")

@@ -1,24 +1,22 @@
-"""Seeded trials, per-group models and continued training."""
+"""Boosted position models: fitting in one task and spread over the cluster, trials, groups,
+continued training and out-of-sample predictions."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from rankscope.models.position import TrainingTable, fit_position_model
-from rankscope.models.trees import BoostingParams
-from rankscope.models.tuning import (
-    SearchSpace,
-    chosen_trial,
-    continue_fit,
-    draw_trials,
-    group_rmse,
-    position_rmse,
-    tune,
-)
+from rankscope.models import position as M
+from rankscope.models.boosting import BoostingParams, LocalRows, Rows, bin_edges, boost, plain_tree, to_bins
+from rankscope.models.fitting import fit_groups, shap_averages
+from rankscope.models.trees import shap_long, split_counts, with_score
+from rankscope.models.tuning import SearchSpace, draw_trials, tune, tune_groups
 from rankscope.operators.features import holdout_split
+from rankscope.plans import models as P
 from rankscope.session import new_output_dir
 
 
@@ -29,22 +27,11 @@ def test_trials_lie_in_space_and_repeat():
     assert trials == draw_trials(space, 30, 42)
     assert trials != draw_trials(space, 30, 7)
     for t in trials:
-        assert space.trees[0] <= t.trees <= space.trees[1]
-        assert space.learning_rate[0] <= t.learning_rate <= space.learning_rate[1]
-        assert space.leaves[0] <= t.leaves <= space.leaves[1]
-        assert space.min_leaf_rows[0] <= t.min_leaf_rows <= space.min_leaf_rows[1]
-        assert space.feature_fraction[0] <= t.feature_fraction <= space.feature_fraction[1]
-        assert space.bagging_fraction[0] <= t.bagging_fraction <= space.bagging_fraction[1]
-        assert space.bagging_freq[0] <= t.bagging_freq <= space.bagging_freq[1]
-        p = t.params()
-        assert 2 ** p.max_depth >= t.leaves > 2 ** (p.max_depth - 1)
-
-
-def test_chosen_is_lowest_then_earliest():
-    trials = draw_trials(SearchSpace(), 4, 1)
-    results = [(trials[0], 2.0), (trials[1], 1.0), (trials[2], 1.0), (trials[3], float("nan"))]
-    assert chosen_trial(results).trial == 1
-    assert chosen_trial([(trials[0], None)]) is None
+        for name in ("trees", "learning_rate", "leaves", "min_leaf_rows", "feature_fraction", "bagging_fraction",
+                     "bagging_freq"):
+            low, high = getattr(space, name)
+            assert low <= getattr(t, name) <= high
+            assert getattr(t.params(), name) == getattr(t, name)
 
 
 def planted(spark, n=240, groups=("a", "b")):
@@ -52,17 +39,90 @@ def planted(spark, n=240, groups=("a", "b")):
     rng = np.random.default_rng(5)
     rows = []
     for i in range(n):
-        signal, noise = float(rng.uniform(0, 10)), float(rng.uniform(0, 10))
+        signal, noise = float(rng.integers(0, 11)), float(rng.integers(0, 11))
         position = int(1 + 3 * signal)
         rows.append((i, groups[i % len(groups)], position, float(math.log1p(position)),
                      [signal, noise]))
     df = spark.createDataFrame(rows, "run_id long, query string, position long, label double, "
                                      "x array<double>")
-    return TrainingTable(holdout_split(df, ["run_id"], 0.2, 42), ["signal", "noise"],
-                         ["run_id", "query", "position"])
-
-
-SMALL = SearchSpace(trees=(5, 15), min_leaf_rows=(2, 5))
+    return M.TrainingTable(holdout_split(df, ["run_id"], 0.2, 42), ["signal", "noise"],
+                           ["run_id", "query", "position"])
+
+
+SMALL = SearchSpace(trees=(5, 15), min_leaf_rows=(2, 5), learning_rate=(0.1, 0.5))
+PARAMS = BoostingParams(trees=8, learning_rate=0.3, leaves=8, min_leaf_rows=2, patience=3)
+
+
+def local_fit(x, label, valid, params):
+    edges = bin_edges(x, params.max_bins)
+    rows = Rows(to_bins(x, edges), label, valid, np.arange(len(x)).astype(np.uint64))
+    fitted = boost(LocalRows(rows, [params], 64), [params])[0]
+    return fitted, [plain_tree(t, edges, np.arange(x.shape[1])) for t in fitted.trees]
+
+
+def test_first_split_is_the_best_of_all():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 6, (60, 3)).astype(float)
+    label = x[:, 1] + (x[:, 2] > 3) * 4 + rng.normal(size=60)
+    params = BoostingParams(trees=1, learning_rate=1, leaves=2, min_leaf_rows=5)
+    _, (tree,) = local_fit(x, label, np.arange(60) < 0, params)
+    errors = {}
+    for f in range(3):
+        for cut in range(5):
+            left = x[:, f] <= cut
+            if min(left.sum(), (~left).sum()) >= 5:
+                errors[f, cut] = label[left].var() * left.sum() + label[~left].var() * (~left).sum()
+    assert (tree.feature[0], tree.threshold[0]) == min(errors, key=errors.get)
+    assert tree.cover.tolist() == [60, *(tree.cover[1:])] and tree.cover[1] + tree.cover[2] == 60
+
+
+def test_boosting_stops_after_rounds_without_gain():
+    rng = np.random.default_rng(4)
+    x, valid = rng.normal(size=(300, 2)), np.arange(300) % 5 == 0
+    params = BoostingParams(trees=200, learning_rate=0.3, patience=7)
+    fitted, trees = local_fit(x, rng.normal(size=300), valid, params)
+    assert len(fitted.curve) == fitted.best + 7 and len(trees) == fitted.best
+    assert fitted.curve[fitted.best - 1] == min(fitted.curve)
+    assert max(len(t.left[t.left < 0]) for t in trees) <= params.leaves
+
+
+def test_spread_rows_give_the_same_model(spark):
+    rows = planted(spark).prepared()
+    models = [PARAMS, replace(PARAMS, seed=3, bagging_fraction=0.6, bagging_freq=2, feature_fraction=0.5)]
+    local, spread = (fit_groups(rows, [], 2, models, new_output_dir(spark, "test-fit"), explained=True, cells=cells).first()
+                     for cells in (10 ** 9, 0))
+    assert local.trial == spread.trial and local.trees == spread.trees
+    assert [local.start, local.rmse, *local.mean_shap] == pytest.approx([spread.start, spread.rmse, *spread.mean_shap])
+    assert local.curve == pytest.approx(spread.curve)
+
+
+def test_planted_feature_ranks_first_and_shap_adds_up(spark):
+    table = planted(spark)
+    fitted = M.fit_position_model(spark, table, PARAMS, new_output_dir(spark, "test-model"))
+    top = split_counts(fitted.models, table.features).orderBy(F.desc("importance")).first()
+    assert top.feature == "signal" and fitted.rmse < 3
+    values = shap_long(table.rows, fitted.ensemble, ["run_id"]).groupBy("run_id").agg(
+        (F.sum("shap") + F.first("base")).alias("total"))
+    apart = with_score(table.rows, fitted.ensemble).join(values, "run_id").agg(F.max(F.abs(F.col("score") - F.col("total"))))
+    assert apart.first()[0] < 1e-9
+    means = shap_long(table.rows, fitted.ensemble, ["run_id"]).groupBy("feature").agg(F.avg("shap"), F.avg(F.abs("shap")))
+    mean, size = shap_averages(table.rows, fitted.ensemble)
+    wanted = sorted(means.collect())
+    assert [r[1] for r in wanted] == pytest.approx([mean[1], mean[0]])
+    assert [r[2] for r in wanted] == pytest.approx([size[1], size[0]])
+
+
+def test_error_is_not_above_the_mean_without_signal(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, "a", int(p), float(math.log1p(p)), [float(v) for v in rng.integers(0, 9, 3)])
+            for i, p in enumerate(rng.integers(1, 50, 600))]
+    df = spark.createDataFrame(rows, "run_id long, query string, position long, label double, x array<double>")
+    table = M.TrainingTable(holdout_split(df, ["run_id"], 0.2, 42), ["a", "b", "c"], ["run_id"])
+    fitted = M.fit_position_model(spark, table, BoostingParams(), new_output_dir(spark, "test-model"))
+    mean = np.mean([r.position for r in table.rows.filter("split = 'train'").collect()])
+    errors = [(r.position - mean) ** 2 for r in table.rows.filter("split = 'validation'").collect()]
+    assert fitted.rmse <= 1.05 * math.sqrt(np.mean(errors))
+    assert fitted.rmse == pytest.approx(M.position_rmse(table.rows.filter("split = 'validation'"), fitted.ensemble))
 
 
 def test_tune_marks_one_chosen_trial(spark):
@@ -75,41 +135,83 @@ def test_tune_marks_one_chosen_trial(spark):
 
 
 def test_group_results_do_not_depend_on_other_groups(spark):
-    table = planted(spark)
-    both = dict(group_rmse(spark, table, "query", ["a", "b"],
-                           new_output_dir(spark, "test-groups"), SMALL, n_trials=2))
-    only_a = dict(group_rmse(spark, table, "query", ["a"],
-                             new_output_dir(spark, "test-groups"), SMALL, n_trials=2))
-    assert both["a"] == only_a["a"] and both["a"] >= 0 and both["b"] >= 0
+    table = planted(spark, groups=("a", "b", None))
+    every = {r.query: r for r in tune_groups(spark, table, "query", new_output_dir(spark, "test-groups"), SMALL, 2).collect()}
+    assert set(every) == {"a", "b", None} and all(r.samples == 80 and r.rmse >= 0 for r in every.values())
+    only = M.TrainingTable(table.rows.filter("query = 'a'"), table.features, table.keys)
+    assert tune_groups(spark, only, "query", new_output_dir(spark, "test-groups"), SMALL, 2).collect() == [every["a"]]
 
 
 def test_continue_keeps_start_trees_and_adds_more(spark):
     table = planted(spark)
-    start = TrainingTable(table.rows.filter(F.col("run_id") < 120), table.features, table.keys)
-    new = TrainingTable(table.rows.filter(F.col("run_id") >= 120), table.features, table.keys)
-    params = BoostingParams(trees=10, learning_rate=0.1, max_depth=3, min_leaf_rows=2)
-    fitted = fit_position_model(spark, start, params, new_output_dir(spark, "test-start"), "s")
-    continued = continue_fit(spark, fitted.ensemble, params, new,
-                             new_output_dir(spark, "test-added"))
-    n = len(fitted.ensemble.trees)
-    assert len(continued.trees) > n
-    for kept, original in zip(continued.trees[:n], fitted.ensemble.trees):
+    start = M.TrainingTable(table.rows.filter(F.col("run_id") < 120), table.features, table.keys)
+    new = M.TrainingTable(table.rows.filter(F.col("run_id") >= 120), table.features, table.keys)
+    out = new_output_dir(spark, "test-start")
+    base = M.fit_position_model(spark, start, replace(PARAMS, trees=2), f"{out}/start").ensemble
+    continued = M.continue_fit(spark, base, PARAMS, new, out)
+    n = len(base.trees)
+    assert len(continued.trees) > n and continued.start == base.start
+    for kept, original in zip(continued.trees[:n], base.trees):
         for name in ("left", "right", "feature", "threshold", "value"):
             assert np.array_equal(getattr(kept, name), getattr(original, name))
-    assert np.array_equal(continued.weights[:n], fitted.ensemble.weights)
     holdout = new.rows.filter(F.col("split") == "validation")
-    assert position_rmse(holdout, continued) >= 0
+    assert M.position_rmse(holdout, continued) < M.position_rmse(holdout, base)
 
 
-def test_fitted_model_stores_its_inputs(spark):
+def test_stored_models_are_found_again_unless_rows_change(spark):
+    table = planted(spark)
+    table.artifacts["codes_query"] = spark.createDataFrame([("a", 0), ("b", 1)], "value string, code int")
+    folder = new_output_dir(spark, "test-stored")
+    first = M.fitted_once(spark, table, PARAMS, folder)
+    again = M.fitted_once(spark, table, PARAMS, folder)
+    assert first.models.inputFiles() == again.models.inputFiles() and first.ensemble.features == table.features
+    other = M.TrainingTable(table.rows.filter("run_id > 0"), table.features, table.keys)
+    assert M.fitted_once(spark, other, PARAMS, folder).models.inputFiles() != first.models.inputFiles()
+    path = first.models.inputFiles()[0].rsplit("/models/", 1)[0]
+    assert spark.read.parquet(f"{path}/inputs/target").first().label == "ln(1 + position)"
+    assert spark.read.parquet(f"{path}/inputs/codes_query").count() == 2
+
+
+def test_no_rows_give_no_model(spark):
     table = planted(spark)
-    table.artifacts["codes_query"] = spark.createDataFrame([("a", 0), ("b", 1)],
-                                                           "value string, code int")
-    out = new_output_dir(spark, "test-stored")
-    params = BoostingParams(trees=5, learning_rate=0.1, max_depth=3, min_leaf_rows=2)
-    fit_position_model(spark, table, params, out, "m")
-    names = [r.feature for r in spark.read.parquet(f"{out}/inputs/features").orderBy("index")
-             .collect()]
-    assert names == table.features
-    assert spark.read.parquet(f"{out}/inputs/target").first().label == "ln(1 + position)"
-    assert spark.read.parquet(f"{out}/inputs/codes_query").count() == 2
+    empty = M.TrainingTable(table.rows.limit(0), table.features, table.keys)
+    assert M.fit_position_model(spark, empty, PARAMS, new_output_dir(spark, "test-empty")) is None
+
+
+def test_cross_validation_leaves_products_out(spark, small_dir):
+    rows = P.cross_validate_by_product(spark, small_dir).collect()
+    folds = {}
+    for r in rows:
+        folds.setdefault(r.productId, set()).add(r.fold)
+    assert all(len(f) == 1 for f in folds.values()) and {r.fold for r in rows} == set(range(5))
+    for fold in range(5):
+        others = [r.position for r in rows if r.fold != fold]
+        mine = {r.baseline for r in rows if r.fold == fold}
+        assert len(mine) == 1 and mine.pop() == pytest.approx(np.mean(others))
+    assert all(r.predicted is not None for r in rows)
+
+
+def test_backtest_learns_from_earlier_quarters_only(spark, small_dir):
+    rows = P.backtest_by_quarter(spark, small_dir).collect()
+    quarters = sorted({r.quarter for r in rows})
+    assert all(r.predicted is None and r.baseline is None for r in rows if r.quarter == quarters[0])
+    for quarter in quarters[1:]:
+        earlier = [r.position for r in rows if r.quarter < quarter]
+        mine = [r for r in rows if r.quarter == quarter]
+        assert mine[0].baseline == pytest.approx(np.mean(earlier))
+        assert np.mean([(r.predicted - r.position) ** 2 for r in mine]) < np.mean([(r.baseline - r.position) ** 2 for r in mine])
+
+
+def test_query_studies(spark, tiny_dir):
+    groups, tables = {}, P.history_to_query_studies(spark, tiny_dir).collect()
+    for r in tables:
+        groups.setdefault((r.model, r.query), []).append(r)
+    assert {m for m, _ in groups} == {"product_features", "review_features", "product_texts", "review_texts"}
+    for (model, _), rows in groups.items():
+        total = sum(r.importance_percent for r in rows)
+        assert total == pytest.approx(100) or total == 0
+        assert len({r.feature for r in rows}) == len(rows) and "query" not in {r.feature for r in rows} or "texts" in model
+        assert len({(r.samples, r.rmse) for r in rows}) == 1 and rows[0].rmse >= 0
+        assert rows[0].samples >= (3 if model.endswith("texts") else 10)
+        assert all(r.impact_shap == ("neutral" if not r.mean_shap else "positive" if r.mean_shap < 0 else "negative")
+                   for r in rows)
