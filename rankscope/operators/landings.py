@@ -1,72 +1,35 @@
-"""Late landings: responses that land long after the crawl had moved on.
+"""Late landings: responses that land more than a day after their run started.
 
-A response is late when its ``landed_at`` is more than 24 hours after the
-greatest ``landed_at`` of every response with a smaller ``response_id``.
-Such rows are the deliveries that arrived days after their run; counting
-them apart keeps the per-hour landing counts of a run honest without
-dropping them silently.
-
-"Greatest landed_at before this row" is a prefix maximum in response_id
-order.  A single window ordered over the whole table would run in one task,
-so the prefix is computed in two levels: rows are cut into response_id
-ranges (buckets of bounded width, hence bounded size because ids are
-unique), the maximum of each bucket is taken, a prefix over the bucket
-maxima runs on the small bucket table, and each bucket finishes the prefix
-inside its own partition.  The bucket table has at most ``MAX_BUCKETS`` rows,
-which is the proven bound that lets it be broadcast.
+A run starts with its first landed response.  Late rows are the deliveries that arrive days after
+their run; counting them apart keeps the landing counts per hour honest without dropping them
+silently.  Exactly 24 hours after the start is on time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankscope.operators.crawl import is_success
 
-# A landing more than this many seconds after the prior maximum is late.
-LATE_AFTER_SECONDS = 24 * 3600
-
-# Bucket layout of the two-level prefix maximum.
-MIN_BUCKET_WIDTH = 1 << 16
-MAX_BUCKETS = 1 << 16
-
+LATE_AFTER = "INTERVAL 24 HOURS"
 
-def _bucket_width(responses: DataFrame) -> int:
-    lo, hi = responses.agg(F.min("response_id"), F.max("response_id")).first()
-    if lo is None:
-        return MIN_BUCKET_WIDTH
-    return max(MIN_BUCKET_WIDTH, -(-(hi - lo + 1) // MAX_BUCKETS))
 
+def run_starts(responses: DataFrame) -> DataFrame:
+    """``(run_id, started)``: when each run's first response landed."""
+    return responses.groupBy("run_id").agg(F.min("landed_at").alias("started"))
 
-def with_prior_max(responses: DataFrame, carried: dt.datetime | None = None) -> DataFrame:
-    """Each response with ``prior_max``: the greatest landed_at of all rows
-    with a smaller response_id, and of ``carried`` (the maximum of rows seen
-    in earlier batches of a stream)."""
-    width = _bucket_width(responses)
-    bucketed = responses.withColumn("_b", F.floor(F.col("response_id") / F.lit(width)))
-    per_bucket = bucketed.groupBy("_b").agg(F.max("landed_at").alias("_bmax"))
-    earlier_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("_b", F.max("_bmax").over(earlier_buckets).alias("_before"))
-    earlier_rows = (Window.partitionBy("_b").orderBy("response_id")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    rows = bucketed.withColumn("_within", F.max("landed_at").over(earlier_rows))
-    joined = rows.join(F.broadcast(prefix), "_b")
-    parts = [F.col("_before"), F.col("_within")]
-    if carried is not None:
-        parts.append(F.lit(carried).cast("timestamp"))
-    return joined.withColumn("prior_max", F.greatest(*parts)).drop("_b", "_before", "_within")
 
-
-def flag_late(responses: DataFrame, carried: dt.datetime | None = None) -> DataFrame:
-    """Responses with ``hour`` (landed_at truncated to the hour, UTC) and
-    ``late``."""
-    flagged = with_prior_max(responses, carried)
-    late = F.coalesce(
-        F.col("landed_at") > F.col("prior_max") + F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS"),
-        F.lit(False))
-    return flagged.withColumn("hour", F.date_trunc("hour", "landed_at")).withColumn("late", late)
+def flag_late(responses: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Responses with ``hour`` (landed_at truncated to the hour, UTC) and ``late``.  ``known`` gives
+    the starts of runs whose first responses came in earlier batches of a stream."""
+    starts = run_starts(responses)
+    if known is not None:
+        starts = starts.unionByName(known.select("run_id", "started")).groupBy("run_id").agg(
+            F.min("started").alias("started"))
+    late = F.col("landed_at") > F.col("started") + F.expr(LATE_AFTER)
+    return responses.join(starts, "run_id").withColumns(
+        {"hour": F.date_trunc("hour", "landed_at"), "late": late}).drop("started")
 
 
 def on_time_counts(flagged: DataFrame) -> DataFrame:
@@ -76,22 +39,14 @@ def on_time_counts(flagged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("responses"), F.count_if(ok).alias("successes"))
 
 
-def late_counts(late_rows: DataFrame) -> DataFrame:
-    return late_rows.groupBy("run_id", "hour").agg(F.count(F.lit(1)).alias("late"))
-
-
 def landing_report(on_time: DataFrame, late_rows: DataFrame) -> DataFrame:
     """One row per (run_id, hour) with on-time responses, successes and late
     rows; partial on-time counts (one per stream batch) are summed."""
     summed = on_time.groupBy("run_id", "hour").agg(
         F.sum("responses").alias("responses"), F.sum("successes").alias("successes"))
-    both = summed.join(late_counts(late_rows), ["run_id", "hour"], "full")
-    return both.select(
-        "run_id", "hour",
-        F.coalesce("responses", F.lit(0)).cast("long").alias("responses"),
-        F.coalesce("successes", F.lit(0)).cast("long").alias("successes"),
-        F.coalesce("late", F.lit(0)).cast("long").alias("late"),
-    )
+    late = late_rows.groupBy("run_id", "hour").agg(F.count(F.lit(1)).alias("late"))
+    return summed.join(late, ["run_id", "hour"], "full").select(
+        "run_id", "hour", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("responses", "successes", "late")])
 
 
 def late_landings(responses: DataFrame) -> DataFrame:

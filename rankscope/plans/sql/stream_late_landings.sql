@@ -1,10 +1,8 @@
--- Per run and hour: on-time responses and successes, and responses landing over 24 hours after every earlier-id response.
+-- Per run and hour: responses and successes within 24 hours of the run's first response, and later ones.
 WITH flagged AS (
     SELECT run_id, date_trunc('hour', landed_at) AS hour,
            status = 200 AND coalesce(lower(content_type) LIKE 'application/json%', false) AS success,
-           coalesce(landed_at > max(landed_at) OVER (ORDER BY response_id
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 24 HOUR,
-                    false) AS late
+           landed_at > min(landed_at) OVER (PARTITION BY run_id) + INTERVAL 24 HOUR AS late
     FROM crawl_responses
 )
 SELECT run_id, hour,

@@ -15,8 +15,8 @@ state.
   ranked product, as a streaming aggregate (the exact median's state is a
   value histogram per product, bounded by the product's review list).
 * ``late_landings``: per run and hour, on-time and late responses; late rows
-  go to a side table.  The carried maximum landed_at is a one-row progress
-  table per batch.
+  go to a side table.  When each run started is kept as a small table per
+  batch.
 * ``append_history``: each batch of complete runs is appended to the feature
   history as extended by earlier batches, skipping rows already stored.
 """
@@ -70,7 +70,7 @@ ON_TIME_SCHEMA = T.StructType([
     T.StructField("successes", T.LongType()),
 ])
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_landed_at", T.TimestampType())])
+START_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("started", T.TimestampType())])
 
 FINGERPRINT_SCHEMA = T.StructType([T.StructField("_fp", T.StringType())])
 
@@ -127,23 +127,19 @@ def review_aggregates(spark: SparkSession, source: str, out_dir: str,
 def late_landings(spark: SparkSession, source: str, out_dir: str,
                   files_per_trigger: int = 1) -> DataFrame:
     """Per run and hour, on-time responses and successes, and late rows,
-    over a stream delivered in response_id order.  Late rows are written in
-    full to ``<out_dir>/late``."""
-    on_time_path, late_path, progress_path = (f"{out_dir}/on_time", f"{out_dir}/late",
-                                              f"{out_dir}/progress")
+    over a stream delivered in the order of landing.  Late rows are written
+    in full to ``<out_dir>/late``."""
+    on_time_path, late_path, starts_path = f"{out_dir}/on_time", f"{out_dir}/late", f"{out_dir}/starts"
     stream = read_stream(spark, source, files_per_trigger)
     late_schema = T.StructType(list(stream.schema.fields) + [
         T.StructField("hour", T.TimestampType())])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carried = (read_changelog(spark, progress_path, PROGRESS_SCHEMA, before=batch_id)
-                   .agg(F.max("max_landed_at")).first()[0])
-        flagged = L.flag_late(batch, carried).drop("prior_max").persist()
+        known = read_changelog(spark, starts_path, START_SCHEMA, before=batch_id)
+        flagged = L.flag_late(batch, known).persist()
         write_batch(L.on_time_counts(flagged), on_time_path, batch_id)
-        write_batch(flagged.filter("late").drop("late"), late_path, batch_id)
-        seen = flagged.agg(F.max("landed_at").alias("m")).first()["m"]
-        newest = max([t for t in (carried, seen) if t is not None], default=None)
-        write_batch(spark.createDataFrame([(newest,)], PROGRESS_SCHEMA), progress_path, batch_id)
+        write_batch(flagged.filter("late").drop("late").select(*late_schema.names), late_path, batch_id)
+        write_batch(L.run_starts(flagged), starts_path, batch_id)
         flagged.unpersist()
 
     writer = stream.writeStream.foreachBatch(process)

@@ -7,7 +7,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -75,40 +74,19 @@ def test_review_stream_equals_batch(spark, tiny_dir, tmp_path):
     assert rows(streamed, S.REVIEW_KEYS) == rows(expected, S.REVIEW_KEYS)
 
 
-def brute_force_late(pdf: pd.DataFrame) -> set[int]:
-    """Late response ids by a plain loop over response_id order."""
-    late, top = set(), None
-    for rid, landed in pdf.sort_values("response_id")[["response_id", "landed_at"]].itertuples(
-            index=False):
-        if top is not None and landed > top + pd.Timedelta(hours=24):
-            late.add(rid)
-        top = landed if top is None else max(top, landed)
-    return late
-
-
-def test_late_flags_match_brute_force(spark, responses):
-    flagged = L.flag_late(responses)
-    got = {r.response_id for r in flagged.filter("late").select("response_id").collect()}
-    pdf = responses.select("response_id", "landed_at").toPandas()
-    assert got == brute_force_late(pdf)
-
-
-def test_late_flags_small_bucket_layout(spark, monkeypatch):
-    # Made-up landings: ids 1..40, one hour apart, with two jumps ahead.
+def test_late_is_over_a_day_after_the_runs_first_response(spark):
+    # Made-up landings: hours after an arbitrary date.
     base = dt.datetime(2026, 3, 1)
-    jumps = {7: 50, 23: 150}
-    data = [(i, 1, base + dt.timedelta(hours=i + jumps.get(i, 0)), 200, "application/json")
-            for i in range(1, 41)]
+    hours = {1: [(1, 5), (2, 0), (3, 24), (4, 24.01), (5, 90)], 2: [(6, 30), (7, 53)]}
+    data = [(i, run, base + dt.timedelta(hours=h), 200, "application/json")
+            for run, landed in hours.items() for i, h in landed]
     df = spark.createDataFrame(
         data, "response_id long, run_id long, landed_at timestamp, status int, content_type string")
-    monkeypatch.setattr(L, "MIN_BUCKET_WIDTH", 4)
-    monkeypatch.setattr(L, "MAX_BUCKETS", 8)
-    got = {r.response_id for r in L.flag_late(df).filter("late").collect()}
-    assert got == brute_force_late(df.toPandas()) == {7, 23}
+    assert {r.response_id for r in L.flag_late(df).filter("late").collect()} == {4, 5}
 
 
 def test_late_stream_equals_batch(spark, responses, tmp_path):
-    pieces = land_files(responses, str(tmp_path / "pieces"), "response_id", 4)
+    pieces = land_files(responses, str(tmp_path / "pieces"), "landed_at", 4)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     copy_into(landing, pieces[:2])
     S.late_landings(spark, landing, out)
