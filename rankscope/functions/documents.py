@@ -147,18 +147,33 @@ def document_fingerprint(doc: Column, schema: T.StructType) -> Column:
     return F.when(doc.isNotNull() & has_all, F.sha2(F.concat_ws(_SEP, *tokens), 256))
 
 
-def canonical_document(doc: Column) -> Column:
-    """Key-order-free text of a whole document: keys sorted, numbers as
-    numbers, NaN as null, null as null."""
-    entries = F.array_sort(F.map_entries(doc))
-
-    def token(e):
-        raw = F.when(e["value"] == '"NaN"', F.lit("NaN")).otherwise(e["value"])
-        number = lenient_double(raw)
-        value = (F.when(raw.isNull() | (raw == "NaN"), F.lit(_NULL))
-                 .when(number.isNotNull() & ~F.isnan(number),
-                       F.concat(F.lit("n"), (number + F.lit(0.0)).cast("string")))
-                 .otherwise(F.concat(F.lit("s"), raw)))
-        return F.concat(e["key"], F.lit("="), value)
-
-    return F.array_join(F.transform(entries, token), _SEP)
+def json_values(data: Column) -> Column:
+    """JSON object text to a map of key to the value's JSON text, which keeps text and numbers
+    apart; non-objects give null."""
+    return F.transform_values(F.from_json(data, "map<string,variant>"), lambda _, v: F.to_json(v))
+
+
+def json_token(raw: Column) -> Column:
+    """Canonical text of a JSON value: equal for equal numbers, whatever their form; NaN is null."""
+    number = raw.try_cast("double")
+    whole = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("decimal(38,0)")).otherwise(
+        F.when((number == F.floor(number)) & (F.abs(number) < 1e18), number.try_cast("decimal(38,0)")))
+    return (F.when(raw.isNull() | raw.isin("null", '"NaN"'), F.lit(_NULL))
+            .when(raw.rlike("^-?[0-9]"), F.concat(F.lit("n"), F.coalesce(whole.cast("string"), number.cast("string"))))
+            .otherwise(raw))
+
+
+def canonical_document(data: Column) -> Column:
+    """Key-order-free text of a whole document."""
+    entries = F.array_sort(F.map_entries(json_values(data)))
+    return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), json_token(e["value"]))), _SEP)
+
+
+def with_value(data: Column, key: Column, value: Column) -> Column:
+    """A flat JSON object's text with one value replaced, or added as the last one, and all else as
+    it was. ``key`` and ``value`` are JSON text."""
+    old = F.concat(F.lit("("), F.regexp_replace(key, r"([^A-Za-z0-9_\"])", r"\\$1"),
+                   F.lit(r"\s*:\s*)(\"(?:[^\"\\]|\\.)*\"|[^,}\]\s]+)"))
+    new = F.regexp_replace(value, r"([\\$])", r"\\$1")
+    return F.when(F.regexp_like(data, old), F.regexp_replace(data, old, F.concat(F.lit("$1"), new))).otherwise(
+        F.regexp_replace(data, F.lit(r"\s*}\s*$"), F.concat(F.lit(", "), key, F.lit(": "), new, F.lit("}"))))

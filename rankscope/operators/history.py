@@ -14,6 +14,7 @@ equi-join on a fingerprint of the row's values (see
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +23,15 @@ from pyspark.sql import types as T
 from rankscope.functions.documents import (
     canonical_document,
     document_fingerprint,
+    json_token,
     json_value,
+    json_values,
     lenient_long,
     pack_document,
     parse_document,
     row_fingerprint,
     unpack_document,
+    with_value,
 )
 
 DOC_KEY_TYPES = T.StructType([
@@ -198,6 +202,54 @@ def match_probes(history: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
+def find_documents(history: DataFrame, probes: DataFrame) -> DataFrame:
+    """Every pair of a stored document and a probe that it contains, as the columns of both.
+
+    ``probes`` has ``wanted``: keys and the JSON text of their values, any keys.  A document, of any
+    kind, contains a probe if it has all its keys with equal values: null equals a stored null, not
+    a missing key, and text never equals a number.  Probes are looked up by their keys and values at
+    once: documents are indexed for each set of keys that some probe asks for, of which there are
+    few, so one equi-join finds all pairs."""
+    keys = F.array_sort(F.map_keys("wanted"))
+    shapes = sorted(tuple(r[0]) for r in probes.select(keys).distinct().collect())
+    if not shapes:
+        probes, shapes = probes.limit(0), [()]
+
+    def print_of(values, wanted: tuple[str, ...]):
+        parts = [F.concat(F.to_json(F.array(F.lit(k))), json_token(values[k])) for k in wanted]
+        return F.sha2(F.concat_ws("\u0001", F.lit(str(len(wanted))), *parts), 256)
+
+    def has(values, wanted: tuple[str, ...]):
+        return reduce(lambda a, k: a & F.map_contains_key(values, k), wanted, values.isNotNull())
+
+    values = F.col("_values")
+    asked = F.coalesce(*[F.when(keys == F.array(*[F.lit(k) for k in s]).cast("array<string>"), print_of(F.col("wanted"), s))
+                         for s in shapes])
+    held = F.array_compact(F.array(*[F.when(has(values, s), print_of(values, s)) for s in shapes]))
+    docs = history.withColumn("_values", json_values(F.col("data"))).withColumn("_print", F.explode(held)).drop("_values")
+    return docs.join(probes.withColumn("_print", asked), "_print").drop("_print")
+
+
+def repaired(history: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The documents that some repair hits: ``row_id``, ``kind``, ``action`` (delete or set),
+    ``changes`` (all new values by key, as JSON text) and the new ``data``, null if deleted.
+
+    ``repairs`` has ``wanted`` (see ``find_documents``) and ``changes``; null changes delete the
+    document.  Deletion wins; of two values for one key, the smaller text does."""
+    hits = find_documents(history.select("row_id", "kind", "data"), repairs)
+    found = hits.groupBy("row_id", "kind", "data").agg(
+        F.bool_or(F.col("changes").isNull()).alias("gone"),
+        F.array_distinct(F.flatten(F.collect_list(F.map_entries("changes")))).alias("all"))
+    # Of each key's entries, in order, the first stays.
+    entries = F.array_sort("all")
+    first = F.filter(entries, lambda e, i: (i == 0) | (F.get(entries, i - 1)["key"] != e["key"]))
+    data = F.aggregate("first", F.col("data"), lambda text, e: with_value(
+        text, F.regexp_replace(F.to_json(F.array(e["key"])), r"^\[|\]$", ""), e["value"]))
+    return found.withColumn("first", F.when(~F.col("gone"), first)).select(
+        "row_id", "kind", F.when(F.col("gone"), "delete").otherwise("set").alias("action"),
+        F.map_from_entries("first").alias("changes"), F.when(~F.col("gone"), data).alias("data"))
+
+
 class UnknownField(KeyError):
     """Raised when a lookup names a field the documents do not have."""
 
@@ -224,7 +276,7 @@ def versions(history: DataFrame) -> DataFrame:
     """Keys with several stored documents: how many, and how many really
     differ (keys in any order, NaN as null, numbers as numbers)."""
     docs = with_document(history).filter(F.col("doc").isNotNull())
-    docs = docs.withColumn("_canon", F.sha2(canonical_document(F.col("doc")), 256))
+    docs = docs.withColumn("_canon", F.sha2(canonical_document(F.col("data")), 256))
     grouped = docs.groupBy(
         "kind", F.col("d_query").alias("query"), F.col("d_position").alias("position"),
         F.col("d_productId").alias("productId"),
