@@ -8,7 +8,7 @@ object reads as null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,57 +94,78 @@ def unpack_document(doc: Column, schema: T.StructType) -> list[Column]:
     return [typed_value(json_value(doc, f.name), f.dataType).alias(f.name) for f in schema.fields]
 
 
-def _number_token(number: Column, whole: Column) -> Column:
-    """Text of a double, or of its exact whole value where that isn't null."""
-    return F.when(number.isNull() | F.isnan(number), F.lit(_NULL)).otherwise(F.concat(
-        F.lit("n"), F.coalesce(whole.cast("string"), F.format_string(f"%.{SIGNIFICANT_DIGITS}g", number))))
+def _number_tokens(numbers: list[Column]) -> Column:
+    """Canonical texts of numbers, as an array: equal for equal numbers, null and NaN as a marker.
 
+    Each number is a struct of ``number`` (a double), ``whole`` (its exact value, if whole) and
+    ``raw`` (the text that stands there if it is no number).  One expression over an array keeps the
+    generated code small, however many columns a table has."""
+    return _number_tokens_of(F.array(*numbers))
 
-def value_token(col: Column, data_type: T.DataType) -> Column:
-    """Canonical text of a typed value: numbers as numbers, null as a marker."""
-    if isinstance(data_type, T.BooleanType):
-        return F.when(col.isNull(), F.lit(_NULL)).otherwise(
-            F.concat(F.lit("b"), col.cast("string")))
-    if isinstance(data_type, _NUMERIC):
-        number = col.cast("double")
-        return _number_token(number, col if isinstance(data_type, _INTEGRAL) else _whole(number))
-    if isinstance(data_type, T.DateType):
-        return F.coalesce(F.concat(F.lit("s"), F.date_format(col, "yyyy-MM-dd")), F.lit(_NULL))
-    return F.coalesce(F.concat(F.lit("s"), col.cast("string")), F.lit(_NULL))
 
+def _number_tokens_of(numbers: Column) -> Column:
+    fraction = f"%.{SIGNIFICANT_DIGITS}g"
+    return F.transform(numbers, lambda v: (
+        F.when(v["number"].isNotNull() & ~F.isnan(v["number"]), F.concat(
+            F.lit("n"), F.coalesce(v["whole"].cast("string"), F.format_string(fraction, v["number"]))))
+        .when(v["raw"].isNull() | (v["raw"] == "NaN"), F.lit(_NULL)).otherwise(F.concat(F.lit("s"), v["raw"]))))
 
-def stored_token(doc: Column, key: str, data_type: T.DataType) -> Column:
-    """Canonical text of a stored value, read as the declared type."""
-    raw = json_value(doc, key)
-    if isinstance(data_type, _NUMERIC):
-        number = lenient_double(raw)
-        whole = lenient_long(raw) if isinstance(data_type, _INTEGRAL) else _whole(number)
-        return (F.when(raw.isNull() | (raw == "NaN"), F.lit(_NULL))
-                .when(number.isNotNull(), _number_token(number, whole))
-                .otherwise(F.concat(F.lit("s"), raw)))
-    if isinstance(data_type, T.BooleanType):
-        return F.when(raw.isNull(), F.lit(_NULL)).otherwise(F.concat(F.lit("b"), F.lower(raw)))
-    return F.coalesce(F.concat(F.lit("s"), raw), F.lit(_NULL))
+
+def _fingerprint(numbers: list[Column], others: list[Column]) -> Column:
+    tokens = F.array(*others).cast("array<string>") if others else F.array().cast("array<string>")
+    return F.sha2(F.array_join(F.concat(_number_tokens(numbers), tokens) if numbers else tokens, _SEP), 256)
+
+
+def _numbers_first(schema: T.StructType) -> tuple[list[T.StructField], list[T.StructField]]:
+    numeric = [f for f in schema.fields if isinstance(f.dataType, _NUMERIC)]
+    return numeric, [f for f in schema.fields if f not in numeric]
 
 
 def row_fingerprint(schema: T.StructType) -> Column:
     """Fingerprint of a typed row over the schema's columns."""
-    tokens = [value_token(F.col(f.name), f.dataType) for f in schema.fields]
-    return F.sha2(F.concat_ws(_SEP, *tokens), 256)
-
-
-def document_fingerprint(doc: Column, schema: T.StructType) -> Column:
-    """Fingerprint of a stored document restricted to the schema's keys.
-
-    Null when the document lacks any of the keys, so it contains no row.
-    Equal fingerprints mean the document holds every column of the row with
-    an equal value; extra keys in the document are ignored.
-    """
-    has_all = F.lit(True)
-    for f in schema.fields:
-        has_all = has_all & F.map_contains_key(doc, f.name)
-    tokens = [stored_token(doc, f.name, f.dataType) for f in schema.fields]
-    return F.when(doc.isNotNull() & has_all, F.sha2(F.concat_ws(_SEP, *tokens), 256))
+    numeric, others = _numbers_first(schema)
+    numbers, tokens = [], []
+    for f in numeric:
+        number = F.col(f.name).cast("double")
+        whole = F.col(f.name).cast("long") if isinstance(f.dataType, _INTEGRAL) else _whole(number)
+        numbers.append(F.struct(number.alias("number"), whole.alias("whole"), F.lit(None).cast("string").alias("raw")))
+    for f in others:
+        kind, text = "s", F.col(f.name).cast("string")
+        if isinstance(f.dataType, T.BooleanType):
+            kind = "b"
+        elif isinstance(f.dataType, T.DateType):
+            text = F.date_format(f.name, "yyyy-MM-dd")
+        tokens.append(F.coalesce(F.concat(F.lit(kind), text), F.lit(_NULL)))
+    return _fingerprint(numbers, tokens)
+
+
+def document_fingerprints(docs: DataFrame, schema: T.StructType) -> DataFrame:
+    """``_fp`` of every document in ``data`` that has all of the schema's keys.
+
+    Equal fingerprints mean the document holds every column of the row with an equal value; extra
+    keys in the document are ignored."""
+    numeric, others = _numbers_first(schema)
+    names = [f.name for f in schema.fields]
+    texts = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    complete = F.size(F.array_intersect(F.json_object_keys("data"), F.array(*[F.lit(n) for n in names]))) == len(names)
+    # Taking fields from a parsed object would parse it once for each of them; inline does it once.
+    rows = docs.filter(complete).select(F.inline(F.array(F.from_json("data", texts))))
+    raw = {n: F.when(F.col(n) == '"NaN"', F.lit("NaN")).otherwise(F.col(n)) for n in names}
+    parsed = F.transform(F.array(*[F.struct(raw[f.name].alias("raw"), F.lit(isinstance(f.dataType, _INTEGRAL)).alias("exact"))
+                                   for f in numeric]),
+                         lambda v: F.struct(v["raw"].alias("raw"), v["exact"].alias("exact"), lenient_double(v["raw"]).alias("number")))
+    tokens = []
+    for f in others:
+        boolean = isinstance(f.dataType, T.BooleanType)
+        text = F.lower(raw[f.name]) if boolean else raw[f.name]
+        tokens.append(F.coalesce(F.concat(F.lit("b" if boolean else "s"), text), F.lit(_NULL)))
+    if not numeric:
+        return rows.select(_fingerprint([], tokens).alias("_fp"))
+    rows = rows.select(F.inline(F.array(F.struct(parsed.alias("parsed"), F.array(*tokens).cast("array<string>").alias("texts")))))
+    numbers = F.transform("parsed", lambda v: F.struct(
+        v["number"].alias("number"),
+        F.coalesce(F.when(v["exact"], F.trim(v["raw"]).try_cast("long")), _whole(v["number"])).alias("whole"), v["raw"].alias("raw")))
+    return rows.select(F.sha2(F.array_join(F.concat(_number_tokens_of(numbers), F.col("texts")), _SEP), 256).alias("_fp"))
 
 
 def json_values(data: Column) -> Column:

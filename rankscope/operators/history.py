@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from rankscope.functions.documents import (
     canonical_document,
-    document_fingerprint,
+    document_fingerprints,
     json_token,
     json_value,
     json_values,
@@ -64,10 +64,8 @@ def batch_schema(batch: DataFrame, order_col: str | None = None,
 
 def stored_fingerprints(history: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
     """``_fp`` of every stored document of ``kind`` that has all of the
-    schema's keys (see ``document_fingerprint``)."""
-    return (history.filter(F.col("kind") == kind)
-            .select(document_fingerprint(parse_document(F.col("data")), schema).alias("_fp"))
-            .filter(F.col("_fp").isNotNull()))
+    schema's keys (see ``document_fingerprints``)."""
+    return document_fingerprints(history.filter(F.col("kind") == kind), schema)
 
 
 def mark_new_rows(history: DataFrame, batch: DataFrame, kind: str,
@@ -96,7 +94,9 @@ def mark_new_rows(history: DataFrame, batch: DataFrame, kind: str,
         fingerprints = stored_fingerprints(history, kind, schema)
     stored = fingerprints.select("_fp").distinct().withColumn("_stored", F.lit(True))
     keep = [order_col] if order_col else []
-    rows = batch.select(*keep, *names, row_fingerprint(schema).alias("_fp"))
+    # A fingerprint uses each column several times; inline keeps the optimizer from copying the work
+    # behind a column to all of them.
+    rows = batch.select(F.inline(F.array(F.struct(*keep, *names)))).withColumn("_fp", row_fingerprint(schema))
     flagged = rows.join(stored, "_fp", "left")
     is_new = F.col("_stored").isNull()
     if order_col:
