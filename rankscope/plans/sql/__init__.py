@@ -7,6 +7,7 @@ Spark job and compare the two results.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,7 +16,11 @@ from importlib import resources
 _INCLUDES = ("product_features", "resolved_requests", "assemble_search_pages", "rank_hits",
              "assemble_reviews", "crawl_failure_rates", "per_query_rmse", "model_weights",
              "best_model_per_query", "standardize_importance", "top_features",
-             "feature_consensus", "attach_products", "attach_reviews", "review_features")
+             "feature_consensus", "resolve_attempts", "attach_products", "attach_reviews", "review_features")
+
+
+# Jobs that read the responses of repeated crawls.
+_RECRAWLED = ("rank_volatility", "review_burst_products")
 
 
 def reference_sql(name: str) -> str:
@@ -25,4 +30,4 @@ def reference_sql(name: str) -> str:
     for other in _INCLUDES:
         if f"@{other}" in text:
             text = text.replace(f"@{other}", f"({reference_sql(other)})")
-    return text
+    return re.sub(r"\bcrawl_responses\b", "recrawl_responses", text) if name in _RECRAWLED else text

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankscope.functions.text import clean_text, english_stop_words, tokens
 from rankscope.operators import analytics as A
+from rankscope.operators import visibility as V
 from rankscope.operators.features import concat_text
 from rankscope.operators.reviews import review_texts
 from rankscope.plans import analytics
@@ -111,3 +112,14 @@ def test_position_correlations_by_numpy(spark):
     assert got[("a", "ratingCount")][1] == pytest.approx(np.corrcoef(pos % 3, pos)[0, 1])
     assert got[("b", "price")] == (4, None)
     assert got[("b", "ratingCount")][1] == pytest.approx(1.0)
+
+
+def test_terms_of_well_ranked_listings(spark):
+    docs = spark.createDataFrame([("a", p) for p in (1, 2, 10, 11, 12)] + [("b", 3), ("b", 4), (None, 20), (None, 21)],
+                                 "query string, position long")
+    terms = [("a", 1, "fast"), ("a", 2, "fast"), ("a", 11, "fast"), ("a", 12, "rare"), ("b", 3, "fast"), ("b", 4, "fast"),
+             (None, 20, "old"), (None, 21, "old")]
+    found = {(r.query, r.term): tuple(r)[2:] for r in V.top_rank_terms(
+        spark.createDataFrame(terms, "query string, position long, token string"), docs).collect()}
+    assert found == {("a", "fast"): (2, 1, 2 / 3, 1 / 2, 2 / 3 - 1 / 2), ("b", "fast"): (2, 0, 1.0, None, None),
+                     (None, "old"): (0, 2, None, 1.0, None)}
