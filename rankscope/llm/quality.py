@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -249,14 +250,38 @@ def co_train(labelled: list[Slots], good: np.ndarray, other: list[Slots]) -> Qua
     return QualityModel(mean, scales, calibrate(odds, good[held]))
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text slot, how many labelled documents have it, and how many of these are good by
+    each question."""
+    uses = np.zeros((1 + len(QUESTIONS), WORD_SLOTS), dtype=np.int64)
     for batch in batches:
-        for first, *views in text_and_meta_slots(batch):
-            count = len(views[0].bounds) - 1
-            yield pa.RecordBatch.from_arrays(
-                [*[batch[q].slice(first, count) for q in QUESTIONS], *[pa.ListArray.from_arrays(
-                    pa.array(v.bounds, pa.int32()), pa.array(v.values)) for v in views]],
-                [*QUESTIONS, *VIEWS])
+        labelled = pc.is_valid(batch[QUESTIONS[0]]).to_numpy(zero_copy_only=False)
+        answers = [pc.fill_null(batch[q], False).to_numpy(zero_copy_only=False) for q in QUESTIONS]
+        for first, rows, _ in text_and_meta_slots(batch):
+            part = slice(first, first + len(rows.bounds) - 1)
+            for line, marked in zip(uses, [labelled, *answers]):
+                line += np.bincount(only(rows, marked[part] & labelled[part]).values, minlength=WORD_SLOTS)
+    slots = np.flatnonzero(uses[0])
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), *[pa.array(line[slots]) for line in uses]],
+                                     ["slot", "uses", *QUESTIONS])
+
+
+def promising_slots(sample: DataFrame) -> np.ndarray:
+    """Marks the text slots that may tell good from bad by some question; the others never leave the
+    executors. The limit is half of that for telling ones, as each fit sees only part of the labels."""
+    sizes = sample.agg(F.count(QUESTIONS[0]).alias("all"), *[F.count_if(q).alias(q) for q in QUESTIONS]).first()
+    count = max(sizes["all"], 1)
+    found = F.lit(False)
+    for question in QUESTIONS:
+        share = sizes[question] / count
+        spread = F.col("uses") * share * (1 - share) * (1 - F.col("uses") / count)
+        excess = F.greatest(F.abs(F.col(question) - F.col("uses") * share) - 0.5, F.lit(0.0))
+        found = found | (excess > 0) & (excess * excess >= LEAST_CHI_SQUARE / 2 * spread)
+    uses = sample.mapInArrow(_uses, ", ".join(["slot int", "uses long", *[f"{q} long" for q in QUESTIONS]]))
+    slots = uses.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("uses", *QUESTIONS)]).filter(found).select("slot").toArrow()
+    marked = np.zeros(WORD_SLOTS, dtype=bool)
+    marked[slots["slot"].to_numpy()] = True
+    return marked
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> list[QualityModel]:
@@ -268,10 +293,19 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> list[QualityModel]:
     unknown = F.lit(None).cast("boolean")
     rest = (docs.select("doc_id").join(marks.select("doc_id"), "doc_id", "left_anti")
             .orderBy(*by_chance).limit(UNLABELLED).select("doc_id", unknown.alias("high"), unknown.alias("clean")))
-    sample = (docs.select("doc_id", "text", "source", "lang")
-              .join(F.broadcast(drawn.union(rest)), "doc_id").drop("doc_id")
-              .mapInArrow(_features, "high boolean, clean boolean, text_slots array<int>, "
-                                     "meta_slots array<int>")).toArrow()
+    texts = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(drawn.union(rest)), "doc_id").drop("doc_id")
+    shared = docs.sparkSession.sparkContext.broadcast(promising_slots(texts))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, *views in text_and_meta_slots(batch, shared.value):
+                count = len(views[0].bounds) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch[q].slice(first, count) for q in QUESTIONS], *[pa.ListArray.from_arrays(
+                        pa.array(v.bounds, pa.int32()), pa.array(v.values)) for v in views]],
+                    [*QUESTIONS, *VIEWS])
+
+    sample = texts.mapInArrow(features, "high boolean, clean boolean, text_slots array<int>, meta_slots array<int>").toArrow()
     if not len(sample):
         return []
     views = []
