@@ -30,11 +30,13 @@ def product_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_text_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts made of cleaned fields; cleaning them again changes nothing."""
     texts = P.product_texts(read_table(spark, data_dir, "product_records"))
     return texts.select(*PRODUCT_DOC, E.concat_text(PRODUCT_TEXT_FIELDS).alias("text"))
 
 
 def review_text_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts made of cleaned fields; cleaning them again changes nothing."""
     texts = R.review_texts(read_table(spark, data_dir, "review_records"))
     return texts.select(*REVIEW_DOC, E.concat_text(["title", "reviewText"]).alias("text"))
 
@@ -59,7 +61,7 @@ def tabular_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram and bigram counts of each kept review text."""
     docs = review_text_docs(spark, data_dir)
-    return E.document_terms(docs, REVIEW_DOC, F.col("text"), (1, 2), english_stop_words()).select(
+    return E.document_terms(docs, REVIEW_DOC, F.col("text"), (1, 2), english_stop_words(), clean=False).select(
         *REVIEW_DOC, F.col("n").cast("int").alias("n"), "token", "count")
 
 
@@ -70,7 +72,7 @@ def _product_vocabulary(spark: SparkSession, data_dir: str):
     descriptions is the costly step, and both the vocabulary and the
     TF-IDF weights read them."""
     docs = product_text_docs(spark, data_dir)
-    terms = E.document_terms(docs, PRODUCT_DOC, F.col("text"), (1, 1), english_stop_words())
+    terms = E.document_terms(docs, PRODUCT_DOC, F.col("text"), (1, 1), english_stop_words(), clean=False)
     terms = terms.persist()
     min_df, cap = PRODUCT_TEXT_PRESET
     vocab = E.fit_vocabulary(terms, PRODUCT_DOC, docs.count(), min_df, cap)
@@ -95,7 +97,7 @@ def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for preset, docs, keys, (min_df, cap) in (
             ("product_texts", product_text_docs(spark, data_dir), PRODUCT_DOC, PRODUCT_TEXT_PRESET),
             ("review_texts", review_text_docs(spark, data_dir), REVIEW_DOC, REVIEW_TEXT_PRESET)):
-        terms = E.document_terms(docs, keys, F.col("text"), (1, 1), stops)
+        terms = E.document_terms(docs, keys, F.col("text"), (1, 1), stops, clean=False)
         sizes = E.vocabulary_sizes(terms, keys, min_df, cap)
         out.append(sizes.select(
             F.lit(preset).alias("preset"), F.lit(docs.count()).cast("long").alias("documents"),

@@ -65,3 +65,15 @@ def test_vocabulary_sizes(product_terms):
     assert sizes.distinct_terms == len(df)
     assert sizes.after_min_df == sum(v >= 5 for v in df.values())
     assert sizes.kept == min(sizes.after_min_df, 50)
+
+
+def test_terms_of_repeated_keys_are_counted_without_shuffling_tokens(spark):
+    # Made-up texts; two rows share a key.
+    docs = spark.createDataFrame([(1, "red car red car"), (1, "red bus"), (None, "red"), (2, "a"), (3, None)],
+                                 "doc long, text string")
+    terms = E.document_terms(docs, ["doc"], F.col("text"), (1, 2), [])
+    shuffles = [line for line in terms._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "token" not in shuffles[0]
+    assert sorted(map(tuple, terms.collect()), key=str) == sorted([
+        (1, 1, "red", 3), (1, 1, "car", 2), (1, 1, "bus", 1), (1, 2, "red car", 2), (1, 2, "car red", 1),
+        (1, 2, "red bus", 1), (None, 1, "red", 1)], key=str)
