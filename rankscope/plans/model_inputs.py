@@ -9,6 +9,7 @@ from rankscope.functions.text import english_stop_words
 from rankscope.operators import features as E
 from rankscope.operators import products as P
 from rankscope.operators import reviews as R
+from rankscope.session import new_output_dir
 from rankscope.sources.tables import read_table
 
 PRODUCT_TEXT_FIELDS = ["title", "shortTitle", "description", "shortDescription"]
@@ -41,6 +42,14 @@ def review_text_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select(*REVIEW_DOC, E.concat_text(["title", "reviewText"]).alias("text"))
 
 
+def _written(docs: DataFrame, name: str) -> DataFrame:
+    """The documents written once, as counting and tokenising both read them
+    and cleaning is the costly step."""
+    path = new_output_dir(docs.sparkSession, name)
+    docs.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def prepare_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + position) label per product feature row."""
     return E.prepare_target(product_feature_rows(spark, data_dir)).select(
@@ -97,6 +106,7 @@ def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for preset, docs, keys, (min_df, cap) in (
             ("product_texts", product_text_docs(spark, data_dir), PRODUCT_DOC, PRODUCT_TEXT_PRESET),
             ("review_texts", review_text_docs(spark, data_dir), REVIEW_DOC, REVIEW_TEXT_PRESET)):
+        docs = _written(docs, f"{preset}_documents")
         terms = E.document_terms(docs, keys, F.col("text"), (1, 1), stops, clean=False)
         sizes = E.vocabulary_sizes(terms, keys, min_df, cap)
         out.append(sizes.select(
