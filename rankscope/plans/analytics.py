@@ -46,7 +46,7 @@ def frequent_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = review_texts(read_table(spark, data_dir, "review_records"))
     keys = ["run_id", "query", "position", "review_seq"]
     docs = texts.select(*keys, concat_text(["title", "reviewText"]).alias("text"))
-    terms = document_terms(docs, keys, F.col("text"), (1, 1), english_stop_words())
+    terms = document_terms(docs, keys, F.col("text"), (1, 1), english_stop_words(), clean=False)
     return A.frequent_terms(terms)
 
 
