@@ -80,7 +80,7 @@ def _product_vocabulary(spark: SparkSession, data_dir: str):
     The term counts are persisted: cleaning and tokenising long
     descriptions is the costly step, and both the vocabulary and the
     TF-IDF weights read them."""
-    docs = product_text_docs(spark, data_dir)
+    docs = _written(product_text_docs(spark, data_dir), "product_documents")
     terms = E.document_terms(docs, PRODUCT_DOC, F.col("text"), (1, 1), english_stop_words(), clean=False)
     terms = terms.persist()
     min_df, cap = PRODUCT_TEXT_PRESET
