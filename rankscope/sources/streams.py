@@ -13,13 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankscope.session import use_utc
 
+# New files of about this size in all make up a micro-batch.  Each batch has
+# a fixed cost, so the number of batches follows the data, not the files.
+BATCH_SIZE = 512 << 20
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet table at ``path``; each
-    micro-batch takes up to ``files_per_trigger`` new files."""
+    micro-batch takes new files up to ``BATCH_SIZE``, or up to
+    ``files_per_trigger`` of them if given."""
     use_utc(spark)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_SIZE)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if os.path.isfile(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)

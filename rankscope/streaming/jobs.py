@@ -83,7 +83,7 @@ HISTORY_SCHEMA = T.StructType([
 
 
 def resolve_responses(spark: SparkSession, source: str, out_dir: str,
-                      files_per_trigger: int = 1,
+                      files_per_trigger: int | None = None,
                       max_retries: int = C.DEFAULT_MAX_RETRIES) -> DataFrame:
     """Request outcomes kept up to date as crawl responses land.
 
@@ -104,7 +104,7 @@ def resolve_responses(spark: SparkSession, source: str, out_dir: str,
 
 
 def review_aggregates(spark: SparkSession, source: str, out_dir: str,
-                      files_per_trigger: int = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Review count, mean and exact median rating and empty share per ranked
     product, updated in place as review lines land."""
     changes = f"{out_dir}/review_features"
@@ -125,7 +125,7 @@ def review_aggregates(spark: SparkSession, source: str, out_dir: str,
 
 
 def late_landings(spark: SparkSession, source: str, out_dir: str,
-                  files_per_trigger: int = 1) -> DataFrame:
+                  files_per_trigger: int | None = None) -> DataFrame:
     """Per run and hour, on-time responses and successes, and late rows,
     over a stream delivered in the order of landing.  Late rows are written
     in full to ``<out_dir>/late``."""
@@ -150,7 +150,7 @@ def late_landings(spark: SparkSession, source: str, out_dir: str,
 
 
 def append_history(spark: SparkSession, source: str, history: DataFrame, out_dir: str,
-                   files_per_trigger: int = 1, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                   files_per_trigger: int | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Append each arriving batch of complete runs' product feature rows to
     the history, in ascending run_id, skipping rows already stored.
 

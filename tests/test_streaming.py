@@ -63,6 +63,15 @@ def test_resolve_stream_equals_batch_with_restart(spark, responses, tmp_path):
     assert rows(streamed.select(*expected.columns), keys) == rows(expected, keys)
 
 
+def test_small_files_share_a_batch(spark, responses, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    copy_into(landing, land_files(responses, str(tmp_path / "pieces"), "landed_at", 6))
+    streamed = S.resolve_responses(spark, landing, out)
+    assert len([n for n in os.listdir(f"{out}/outcomes") if n.startswith("batch_id=")]) == 1
+    expected = C.resolve_attempts(responses)
+    assert rows(streamed.select(*expected.columns), C.REQUEST_KEYS) == rows(expected, C.REQUEST_KEYS)
+
+
 def test_review_stream_equals_batch(spark, tiny_dir, tmp_path):
     lines = spark.read.parquet(os.path.join(tiny_dir, "review_records.parquet"))
     pieces = land_files(lines, str(tmp_path / "pieces"), "line_id", 5)
