@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rankscope.models import fitting
 from rankscope.models import position as M
 from rankscope.models.boosting import BoostingParams, LocalRows, Rows, bin_edges, boost, plain_tree, to_bins
+from rankscope.models.columns import ColumnRows, stored_columns
 from rankscope.models.fitting import fit_groups, shap_averages
 from rankscope.models.trees import shap_long, split_counts, with_score
 from rankscope.models.tuning import SearchSpace, draw_trials, tune, tune_groups
@@ -96,6 +98,31 @@ def test_spread_rows_give_the_same_model(spark):
     assert local.curve == pytest.approx(spread.curve)
 
 
+def test_columns_without_usual_cells_give_the_same_trees():
+    rng = np.random.default_rng(6)
+    x = np.where(rng.random((900, 7)) < [0.9, 0.5, 0.2, 0.2, 0.1, 0.05, 0.05], rng.integers(1, 9, (900, 7)), 0).astype(float)
+    label, valid, key = x[:, 2] - x[:, 0] + rng.normal(size=900), np.arange(900) % 5 == 0, np.arange(900).astype(np.uint64)
+    params = [replace(PARAMS, trees=12), replace(PARAMS, trees=9, bagging_fraction=0.7, bagging_freq=2)]
+    edges = bin_edges(x, 64)
+    every = boost(LocalRows(Rows(to_bins(x, edges), label, valid, key), params, 9), params)
+    columns = stored_columns(iter(x.T), edges, 900)
+    assert 0 < len(columns.full) < 7
+    some = boost(ColumnRows(columns, label, valid, key, params, 9), params)
+    for a, b in zip(every, some):
+        assert len(a.trees) == len(b.trees) > 0 and a.curve == pytest.approx(b.curve)
+        for one, other in zip(a.trees, b.trees):
+            assert (one.feature == other.feature).all() and (one.cut == other.cut).all()
+            assert (one.cover == other.cover).all() and one.value == pytest.approx(other.value)
+
+
+def test_group_with_few_stored_values_is_fitted_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "fit_spread", lambda *_: pytest.fail("the group was spread"))
+    rows = spark.range(200).selectExpr(
+        "array(named_struct('index', int(id % 3), 'value', 1D)) as x", "double(id % 3) as label", "id % 5 = 0 as valid", "id as key")
+    model = fit_groups(rows, [], 100, [PARAMS], new_output_dir(spark, "test-fit"), cells=1000).first()
+    assert model.train_rows == 160 and len(model.trees) > 0
+
+
 def test_planted_feature_ranks_first_and_shap_adds_up(spark):
     table = planted(spark)
     fitted = M.fit_position_model(spark, table, PARAMS, new_output_dir(spark, "test-model"))
