@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rankscope.models import fitting
+from rankscope.models import fitting, presets
 from rankscope.models import position as M
 from rankscope.models.boosting import BoostingParams, LocalRows, Rows, bin_edges, boost, plain_tree, to_bins
 from rankscope.models.columns import ColumnRows, stored_columns
@@ -229,6 +229,18 @@ def test_backtest_learns_from_earlier_quarters_only(spark, small_dir):
         assert np.mean([(r.predicted - r.position) ** 2 for r in mine]) < np.mean([(r.baseline - r.position) ** 2 for r in mine])
 
 
+def test_single_model_is_explained_outside_the_task_that_fits_it(spark, monkeypatch):
+    asked = []
+    fit = presets.fit_groups
+    monkeypatch.setattr(presets, "fit_groups", lambda *a, **k: asked.append(k["explained"]) or fit(*a, **k))
+    rows = planted(spark).rows.select(F.col("run_id").alias("row_id"), "query", "position", F.lit("p").alias("productId"),
+                                      F.lit("all").alias("group"), "label", "x", "split")
+    names = spark.createDataFrame([("all", 0, "signal"), ("all", 1, "noise")], "group string, index int, feature string")
+    found = presets.run_study(spark, {"product_features": presets.StudyTable(rows, names, 2)}, PARAMS,
+                              new_output_dir(spark, "test-study")).collect()
+    assert asked == [False] and {r.feature for r in found if r.mean_shap} >= {"signal"}
+
+
 def test_query_studies(spark, tiny_dir):
     groups, tables = {}, P.history_to_query_studies(spark, tiny_dir).collect()
     for r in tables:
