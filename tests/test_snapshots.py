@@ -3,6 +3,7 @@ unchanged."""
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -96,3 +97,29 @@ def test_snapshot_schemas_validate(spark, small_dir):
         assert "review_seq: missing" in str(exc) and "position: expected bigint" in str(exc)
     else:
         raise AssertionError("a broken snapshot schema must be rejected")
+
+
+def test_nested_files_are_read_in_parts(spark, tmp_path):
+    # Made-up file on one line, with braces, quotes and backslashes inside texts.
+    file = tmp_path / "run_id=7" / "all.json"
+    file.parent.mkdir()
+    odd = 'a } b { "c" ] \\'
+    content = {"none": None, "list": [{"x": 1}, {"x": 2}], odd: {"p1": {"title": odd}, "p2": None, "p3": {}}}
+    content |= {f"q{i}": {"p": {"title": "}" * i}} for i in range(200)}
+    file.write_text(json.dumps(content | {"last": 3}))
+    cut_off = tmp_path / "run_id=8" / "all.json"
+    cut_off.parent.mkdir()
+    cut_off.write_text('{"q": {"p": {"title": "a"}}, "r": {"p": {"tit')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        parts = S._cut_into_queries(spark, str(tmp_path))
+        rows = S.read_nested_files(spark, str(tmp_path)).collect()
+        first = S.read_nested_files(spark, str(tmp_path), max_queries=4).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = {(7, q, place, p): body for q, bodies in content.items() if isinstance(bodies, dict)
+            for place, (p, body) in enumerate(bodies.items(), 1)}
+    assert {tuple(r)[:4]: r.body and json.loads(r.body) for r in rows} == want and len(rows) == len(want)
+    assert {r.query for r in first} == {odd, "q0"}
+    assert parts.agg(F.max(F.size("entries"))).first()[0] <= 3
