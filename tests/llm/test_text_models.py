@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import resource
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
+from rankscope.llm.attention import WINDOW, forward, log_chance, slopes, start_weights, train
 from rankscope.llm.packing import load_encoding, pack_documents
 from rankscope.llm.pieces import PieceModel, slices, with_pieces
 from rankscope.llm.quality import score_quality
@@ -146,6 +148,36 @@ def test_language_model_learns_from_every_word():
     assert learned[learned >= 0].tolist() == tokens(chunk, pieces)[1].tolist()
 
 
+def test_slopes_of_the_attention_model():
+    draw = np.random.default_rng(8)
+    windows = draw.integers(0, 9, (3, WINDOW + 1))
+    windows[1, 7:] = -1
+    weights = {name: value.astype(np.float64) for name, value in start_weights(np.full(9, 1 / 9)).items()}
+    found = slopes(weights, windows)
+    moved = slopes(weights | {"prior": weights["prior"] + 100}, windows)
+
+    def loss(name, place, step):
+        changed = weights[name].copy()
+        changed.flat[place] += step
+        w, real = weights | {name: changed}, windows[:, 1:] >= 0
+        states, _ = forward(w, np.maximum(windows[:, :-1], 0))
+        return -log_chance(w, states, np.maximum(windows[:, 1:], 0))[real].mean()
+
+    for name, slope in found.items():
+        assert np.allclose(slope, moved[name], atol=1e-6)
+        for place in draw.integers(0, slope.size, 4):
+            assert abs((loss(name, place, 1e-6) - loss(name, place, -1e-6)) / 2e-6 - slope.flat[place]) < 1e-5
+
+
+def test_training_works_in_memory_it_already_has():
+    windows = np.random.default_rng(9).integers(0, 128, (1280, WINDOW + 1)).astype(np.int16)
+    weights = start_weights(np.full(128, 1 / 128))
+    train(weights, windows, 1, 1e-3, 1)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    train(weights, windows, 20, 1e-3, 1)
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before < 10_000
+
+
 def test_pieces_of_a_long_text_and_an_empty_slice():
     batch = pa.RecordBatch.from_pydict({"text": pa.array(["word " * 20, None, "", "long " * 1_000_000, "end"])})
     assert [len(part) for part in slices(batch)] == [3, 1, 1]
