@@ -115,6 +115,15 @@ def test_columns_without_usual_cells_give_the_same_trees():
             assert (one.cover == other.cover).all() and one.value == pytest.approx(other.value)
 
 
+def test_splits_of_a_level_are_followed_together(monkeypatch):
+    rng = np.random.default_rng(7)
+    x, key = rng.random((500, 4)), np.arange(500).astype(np.uint64)
+    edges = bin_edges(x, 64)
+    rows = ColumnRows(stored_columns(iter(x.T), edges, 500), x[:, 0] * x[:, 1], key % 5 == 0, key, [PARAMS], 64)
+    monkeypatch.setattr(rows, "_right", lambda *_: pytest.fail("a split went over all rows by itself"))
+    assert len(boost(rows, [PARAMS])[0].trees) > 0
+
+
 def test_group_with_few_stored_values_is_fitted_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(fitting, "fit_spread", lambda *_: pytest.fail("the group was spread"))
     rows = spark.range(200).selectExpr(
