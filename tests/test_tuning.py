@@ -7,6 +7,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,13 @@ def test_splits_of_a_level_are_followed_together(monkeypatch):
     assert len(boost(rows, [PARAMS])[0].trees) > 0
 
 
+def test_group_of_thousands_of_rows_is_kept_by_feature(monkeypatch):
+    monkeypatch.setattr(fitting, "LocalRows", lambda *_: pytest.fail("every tree level went over every cell"))
+    x = np.random.default_rng(8).random((3000, 30))
+    table = pa.table({"x": pa.array(list(x)), "label": x[:, 0], "valid": np.arange(3000) % 5 == 0, "key": np.arange(3000)})
+    assert fitting.fit_table(table, 30, [PARAMS], [0], True)["trees"]
+
+
 def test_group_with_few_stored_values_is_fitted_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(fitting, "fit_spread", lambda *_: pytest.fail("the group was spread"))
     rows = spark.range(200).selectExpr(
